@@ -1,0 +1,3 @@
+"""DuckDB reference SQL for the named queries (filled in below)."""
+
+ORACLE_SQL: dict[str, str] = {}

@@ -1,0 +1,63 @@
+"""Keeping a current table of track files up to date from arriving batches.
+
+The table holds, per path, the row with the greatest ``file_mtime`` seen so
+far.  Each applied batch produces a new snapshot folder (never the one being
+read) and a line in the table's log of applied batches; a batch already in
+the log is skipped, so a rerun after a stop resumes where it left off and
+repeating a batch is harmless.  Because "latest per path" is associative and
+idempotent, any batch split and any arrival order give the same table.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tunegraph.operators.cleaning import latest_versions
+from tunegraph.schema import TRACK_RECORDS_SCHEMA
+from tunegraph.sinks import fs
+
+LOG_SCHEMA = "batch_id string, seq int, snapshot string"
+
+
+def _log(spark: SparkSession, table_dir: str) -> list:
+    log_dir = f"{table_dir}/_applied"
+    if not fs.exists(spark, log_dir):
+        return []
+    return spark.read.schema(LOG_SCHEMA).json(log_dir).orderBy("seq").collect()
+
+
+def current_snapshot(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The latest snapshot of the table, or None before the first batch."""
+    log = _log(spark, table_dir)
+    if not log:
+        return None
+    return spark.read.schema(TRACK_RECORDS_SCHEMA).parquet(log[-1].snapshot)
+
+
+def apply_batch(spark: SparkSession, table_dir: str, batch_id: str, batch: DataFrame) -> bool:
+    """Merge one batch into the table; returns False when it was applied before."""
+    log = _log(spark, table_dir)
+    if any(r.batch_id == batch_id for r in log):
+        return False
+    seq = (log[-1].seq + 1) if log else 1
+    rows = batch.select(*TRACK_RECORDS_SCHEMA.fieldNames())
+    if log:
+        rows = spark.read.schema(TRACK_RECORDS_SCHEMA).parquet(log[-1].snapshot).unionByName(rows)
+    snapshot = f"{table_dir}/snapshot-{seq:05d}-{uuid.uuid4().hex[:8]}"
+    latest_versions(rows).repartition("path").sortWithinPartitions("path").write.parquet(snapshot)
+    entry = spark.createDataFrame([(batch_id, seq, snapshot)], LOG_SCHEMA)
+    entry.coalesce(1).write.mode("append").json(f"{table_dir}/_applied")
+    return True
+
+
+def upsert_batches(spark: SparkSession, batches: list[tuple[str, DataFrame]], table_dir: str) -> DataFrame:
+    """Apply ``(batch_id, rows)`` batches in order and return the current table."""
+    for batch_id, rows in batches:
+        apply_batch(spark, table_dir, batch_id, rows)
+    current = current_snapshot(spark, table_dir)
+    if current is None:
+        return spark.createDataFrame([], TRACK_RECORDS_SCHEMA)
+    return current.where(F.col("path").isNotNull())
