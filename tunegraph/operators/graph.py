@@ -9,6 +9,7 @@ node scan, so a path search starts from the few matching nodes).
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -17,12 +18,35 @@ from pyspark.sql import functions as F
 from tunegraph.schema import EDGE_TABLES, EDGES_BY_NAME, NODE_TABLES, NODES_BY_LABEL
 
 
+class LazyTables(Mapping):
+    """Named DataFrames built on first access and then reused.
+
+    A job that touches two tables of a graph analyses only those two (and
+    what they depend on), not all thirteen plans.
+    """
+
+    def __init__(self, factories: dict[str, Callable[[], DataFrame]]):
+        self._factories = dict(factories)
+        self._built: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._built:
+            self._built[name] = self._factories[name]()
+        return self._built[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._factories)
+
+    def __len__(self) -> int:
+        return len(self._factories)
+
+
 @dataclass
 class PropertyGraph:
     """Nodes by label and edges by edge-table name."""
 
-    nodes: dict[str, DataFrame] = field(default_factory=dict)
-    edges: dict[str, DataFrame] = field(default_factory=dict)
+    nodes: Mapping[str, DataFrame] = field(default_factory=dict)
+    edges: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def node(self, label: str) -> DataFrame:
         return self.nodes[label]

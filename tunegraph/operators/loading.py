@@ -18,6 +18,7 @@ sets (years) become broadcasts at run time from measured sizes.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -25,8 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tunegraph.functions import empty_to_null
-from tunegraph.operators.graph import PropertyGraph, key_as_text
-from tunegraph.schema import EDGE_TABLES, NODE_TABLES, EdgeTable, NodeTable
+from tunegraph.operators.graph import LazyTables, PropertyGraph, key_as_text
+from tunegraph.schema import EDGE_TABLES, NODE_TABLES, NODES_BY_LABEL, EdgeTable, NodeTable
 
 #: Default limit of rejected rows above which a bulk load fails.
 DEFAULT_TOLERANCE = 9_000_000
@@ -92,7 +93,7 @@ class BulkLoad:
     """A bulk-loaded graph together with every staged row's fate."""
 
     graph: PropertyGraph
-    marked: dict[str, DataFrame]  # staging name -> staged rows with status
+    marked: Mapping[str, DataFrame]  # staging name -> staged rows with status
 
     def counts(self) -> DataFrame:
         """One row per table: loaded and rejected counts (they add up to staged)."""
@@ -154,20 +155,27 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def bulk_load(staging: dict[str, DataFrame]) -> BulkLoad:
-    """Load the thirteen staging tables under the bulk profile."""
-    marked: dict[str, DataFrame] = {}
-    graph = PropertyGraph()
-    keys: dict[str, DataFrame] = {}
-    for table in NODE_TABLES:
-        m = mark_nodes(staging[table.name], table)
-        marked[table.name] = m
-        graph.nodes[table.label] = loaded_nodes(m, table)
-        keys[table.label] = graph.nodes[table.label].select(table.graph_key)
-    for table in EDGE_TABLES:
-        m = mark_edges(staging[table.name], table, keys[table.src_label], keys[table.dst_label])
-        marked[table.name] = m
-        graph.edges[table.name] = m.where(F.col("status").isNull()).drop("status")
+def bulk_load(staging) -> BulkLoad:
+    """Load the thirteen staging tables under the bulk profile.
+
+    Tables are built lazily: a query that reads one edge table marks only
+    that table and the two node tables its ends need.
+    """
+    factories = {}
+    nodes = {}
+    edges = {}
+    for t in NODE_TABLES:
+        factories[t.name] = lambda t=t: mark_nodes(staging[t.name], t)
+        nodes[t.label] = lambda t=t: loaded_nodes(marked[t.name], t)
+    for t in EDGE_TABLES:
+        factories[t.name] = lambda t=t: mark_edges(
+            staging[t.name], t,
+            graph.nodes[t.src_label].select(NODES_BY_LABEL[t.src_label].graph_key),
+            graph.nodes[t.dst_label].select(NODES_BY_LABEL[t.dst_label].graph_key),
+        )
+        edges[t.name] = lambda t=t: marked[t.name].where(F.col("status").isNull()).drop("status")
+    marked = LazyTables(factories)
+    graph = PropertyGraph(LazyTables(nodes), LazyTables(edges))
     return BulkLoad(graph, marked)
 
 

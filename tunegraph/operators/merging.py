@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunegraph.functions import fold_case
-from tunegraph.operators.graph import PropertyGraph
+from tunegraph.operators.graph import LazyTables, PropertyGraph
 from tunegraph.operators.loading import dedupe_nodes, nulls_for_empty_strings
 from tunegraph.schema import EDGE_TABLES, NODE_TABLES
 
@@ -54,15 +54,15 @@ def _folded_keys(staged: DataFrame, column: str, alias: str) -> DataFrame:
     return staged.select(c.alias(alias)).where(F.col(alias).isNotNull()).distinct()
 
 
-def merge_nodes_of(staging: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The five node sets of one batch under the merge profile, by label."""
-    return {
-        "ARTIST": merge_artist_nodes(staging["nodes_artists"]),
-        "SONG": merge_song_nodes(staging["nodes_songs"]),
-        "ALBUM": _folded_keys(staging["nodes_albums"], "album_name", "name"),
-        "YEAR": staging["nodes_years"].where(F.col("year").isNotNull()).select("year").distinct(),
-        "TAG": _folded_keys(staging["nodes_tags"], "tag", "tag"),
-    }
+def merge_nodes_of(staging) -> LazyTables:
+    """The five node sets of one batch under the merge profile, by label (built lazily)."""
+    return LazyTables({
+        "ARTIST": lambda: merge_artist_nodes(staging["nodes_artists"]),
+        "SONG": lambda: merge_song_nodes(staging["nodes_songs"]),
+        "ALBUM": lambda: _folded_keys(staging["nodes_albums"], "album_name", "name"),
+        "YEAR": lambda: staging["nodes_years"].where(F.col("year").isNotNull()).select("year").distinct(),
+        "TAG": lambda: _folded_keys(staging["nodes_tags"], "tag", "tag"),
+    })
 
 
 def collapse_edges(edges: DataFrame, properties: list[str]) -> DataFrame:
@@ -82,30 +82,31 @@ def attach_by_track(edges: DataFrame, songs: DataFrame, end: str) -> DataFrame:
     return edges.join(lookup, F.col(end) == F.col("_t")).withColumn(end, F.col("_s")).drop("_t", "_s")
 
 
-def merge_edges_of(staging: dict[str, DataFrame], nodes: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The eight edge sets of one batch: attached, lower-cased, with both ends, collapsed.
+def merge_edge_table(staging, nodes, t) -> DataFrame:
+    """One edge table of a batch: attached, lower-cased, with both ends, collapsed."""
+    e = nulls_for_empty_strings(staging[t.name].select(*t.columns))
+    if t.name in ("rel_similar_songs", "rel_song_has_tag"):
+        e = attach_by_track(e, nodes["SONG"], "src")
+    if t.name == "rel_similar_songs":
+        e = attach_by_track(e, nodes["SONG"], "dst")
+    if t.dst_label in ("ALBUM", "TAG"):
+        e = e.withColumn("dst", fold_case("dst"))
+    for end, label in (("src", t.src_label), ("dst", t.dst_label)):
+        key = MERGE_KEYS[label]
+        e = e.join(nodes[label].select(F.col(key).alias(end)), end, "left_semi")
+    return collapse_edges(e, [c for c, _ in t.properties])
+
+
+def merge_edges_of(staging, nodes) -> LazyTables:
+    """The eight edge sets of one batch, built lazily.
 
     ``staging`` must be extracted with ``song_id`` as the song end of
     PERFORMS, IN_ALBUM and RELEASED_ON.
     """
-    songs = nodes["SONG"]
-    out: dict[str, DataFrame] = {}
-    for t in EDGE_TABLES:
-        e = nulls_for_empty_strings(staging[t.name].select(*t.columns))
-        if t.name in ("rel_similar_songs", "rel_song_has_tag"):
-            e = attach_by_track(e, songs, "src")
-        if t.name == "rel_similar_songs":
-            e = attach_by_track(e, songs, "dst")
-        if t.dst_label in ("ALBUM", "TAG"):
-            e = e.withColumn("dst", fold_case("dst"))
-        for end, label in (("src", t.src_label), ("dst", t.dst_label)):
-            key = MERGE_KEYS[label]
-            e = e.join(nodes[label].select(F.col(key).alias(end)), end, "left_semi")
-        out[t.name] = collapse_edges(e, [c for c, _ in t.properties])
-    return out
+    return LazyTables({t.name: (lambda t=t: merge_edge_table(staging, nodes, t)) for t in EDGE_TABLES})
 
 
-def merge_batch(staging: dict[str, DataFrame]) -> PropertyGraph:
+def merge_batch(staging) -> PropertyGraph:
     """One batch as a merge-profile graph (the result of loading it into an empty graph)."""
     nodes = merge_nodes_of(staging)
     return PropertyGraph(nodes, merge_edges_of(staging, nodes))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunegraph.functions import array_total, divide_or_null, known_year, non_blank
+from tunegraph.operators.graph import LazyTables
 from tunegraph.schema import STAGING_ORDER
 
 
@@ -130,26 +131,33 @@ def released_on_edges(tracks: DataFrame, song_key: str = "track_id") -> DataFram
     )
 
 
-def staging_tables(
-    tracks: DataFrame, documents: DataFrame, song_key: str = "track_id"
-) -> dict[str, DataFrame]:
-    """All thirteen staging tables, in staging order, from one kept-track set."""
-    tables = {
-        "nodes_artists": artist_nodes(tracks),
-        "nodes_songs": song_nodes(tracks),
-        "nodes_albums": album_nodes(tracks),
-        "nodes_years": year_nodes(tracks),
-        "nodes_tags": tag_nodes(tracks, documents),
-        "rel_similar_artists": similar_artist_edges(tracks),
-        "rel_performs": performs_edges(tracks, song_key),
-        "rel_artist_has_album": has_album_edges(tracks),
-        "rel_artist_has_tag": artist_tag_edges(tracks),
-        "rel_song_in_album": in_album_edges(tracks, song_key),
-        "rel_similar_songs": similar_song_edges(documents),
-        "rel_song_has_tag": song_tag_edges(documents),
-        "rel_song_year": released_on_edges(tracks, song_key),
+def staging_tables(tracks, documents, song_key: str = "track_id") -> LazyTables:
+    """All thirteen staging tables, in staging order, from one kept-track set.
+
+    ``tracks`` and ``documents`` are DataFrames or functions returning them.
+    Each table is built on first access, so a job reading one table plans
+    only that one (and never prepares an input it does not read).
+    """
+    inputs = LazyTables({
+        "tracks": tracks if callable(tracks) else (lambda: tracks),
+        "documents": documents if callable(documents) else (lambda: documents),
+    })
+    factories = {
+        "nodes_artists": lambda: artist_nodes(inputs["tracks"]),
+        "nodes_songs": lambda: song_nodes(inputs["tracks"]),
+        "nodes_albums": lambda: album_nodes(inputs["tracks"]),
+        "nodes_years": lambda: year_nodes(inputs["tracks"]),
+        "nodes_tags": lambda: tag_nodes(inputs["tracks"], inputs["documents"]),
+        "rel_similar_artists": lambda: similar_artist_edges(inputs["tracks"]),
+        "rel_performs": lambda: performs_edges(inputs["tracks"], song_key),
+        "rel_artist_has_album": lambda: has_album_edges(inputs["tracks"]),
+        "rel_artist_has_tag": lambda: artist_tag_edges(inputs["tracks"]),
+        "rel_song_in_album": lambda: in_album_edges(inputs["tracks"], song_key),
+        "rel_similar_songs": lambda: similar_song_edges(inputs["documents"]),
+        "rel_song_has_tag": lambda: song_tag_edges(inputs["documents"]),
+        "rel_song_year": lambda: released_on_edges(inputs["tracks"], song_key),
     }
-    return {name: tables[name] for name in STAGING_ORDER}
+    return LazyTables({name: factories[name] for name in STAGING_ORDER})
 
 
 def tag_vocabulary_counts(tracks: DataFrame, documents: DataFrame) -> DataFrame:

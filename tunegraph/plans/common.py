@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tunegraph.operators.cleaning import current_documents, kept_tracks
 from tunegraph.operators.loading import BulkLoad, bulk_load
 from tunegraph.operators.staging import staging_tables
+from tunegraph.session import cut_lineage
 from tunegraph.sources import RawInputs, read_inputs
 
 #: Artist whose loaded name is the default parameter of the per-artist queries.
@@ -41,8 +42,15 @@ def documents(raw: RawInputs) -> DataFrame:
     return current_documents(raw.annotations)
 
 
-def staging(raw: RawInputs, song_key: str = "track_id") -> dict[str, DataFrame]:
-    return staging_tables(kept(raw), documents(raw), song_key)
+def staging(raw: RawInputs, song_key: str = "track_id"):
+    """The thirteen staging tables of one delivery, built on first access.
+
+    Kept tracks and current documents feed up to ten tables each; they are
+    materialised once in the shared checkpoint folder on first use, so the
+    version selection, quarantine rules and pair parsing run once per job
+    instead of once per table, and a lost executor resumes from the files.
+    """
+    return staging_tables(lambda: cut_lineage(kept(raw)), lambda: cut_lineage(documents(raw)), song_key)
 
 
 def bulk(raw: RawInputs) -> BulkLoad:
