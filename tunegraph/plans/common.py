@@ -42,16 +42,21 @@ def documents(raw: RawInputs) -> DataFrame:
     return current_documents(raw.annotations)
 
 
-def staging(raw: RawInputs, song_key: str = "track_id"):
+def staging(raw: RawInputs, song_key: str = "track_id", materialize: bool = False):
     """The thirteen staging tables of one delivery, built on first access.
 
-    Kept tracks and current documents feed up to ten tables each; they are
-    materialised once in the shared checkpoint folder on first use, so the
-    version selection, quarantine rules and pair parsing run once per job
-    instead of once per table, and a lost executor resumes from the files.
+    With ``materialize`` (for jobs that read many tables), kept tracks and
+    current documents are written once to the shared checkpoint folder on
+    first use, so version selection, quarantine rules and pair parsing run
+    once per job instead of once per table, and a lost executor resumes from
+    the files.  Without it, a job reading one table keeps full column
+    pruning down to the Parquet scan.
     """
-    return staging_tables(lambda: cut_lineage(kept(raw)), lambda: cut_lineage(documents(raw)), song_key)
+    if materialize:
+        return staging_tables(lambda: cut_lineage(kept(raw)), lambda: cut_lineage(documents(raw)), song_key)
+    return staging_tables(lambda: kept(raw), lambda: documents(raw), song_key)
 
 
 def bulk(raw: RawInputs) -> BulkLoad:
-    return bulk_load(staging(raw))
+    """The bulk-profile load of one delivery (lazy tables, materialised inputs)."""
+    return bulk_load(staging(raw, materialize=True))

@@ -130,4 +130,4 @@ def staging_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 def extract_graph_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The thirteen staging tables' row counts (the tables themselves: ``staging``)."""
-    return staging_counts(staging(inputs(spark, data_dir)))
+    return staging_counts(staging(inputs(spark, data_dir), materialize=True))

@@ -16,7 +16,7 @@ from tunegraph.sources.graph import load_graph
 
 def merge_graph(raw: RawInputs) -> PropertyGraph:
     """One delivery loaded into an empty graph under the merge profile."""
-    return mg.merge_batch(staging(raw, song_key="song_id"))
+    return mg.merge_batch(staging(raw, song_key="song_id", materialize=True))
 
 
 def merge_import_graph(spark: SparkSession, data_dir: str) -> DataFrame:
