@@ -434,3 +434,9 @@ PROFILE_COUNTS_SIDE_BY_SIDE = _M + """
 m AS (""" + _MERGE_COUNTS + """)
 SELECT b.table_name, b.bulk_count, m.row_count AS merge_count, b.bulk_count - m.row_count AS difference
 FROM b JOIN m ON m.table_name = b.table_name"""
+SONG_TAG_ASSIGNMENTS_PER_TAG = _S + "SELECT dst AS tag, count(*) AS edge_count FROM st_song_tag GROUP BY dst"
+FILE_VERSIONS_PER_DAY = """
+SELECT corpus, CAST(timezone('UTC', file_mtime) AS DATE) AS day, count(DISTINCT path || '|' || CAST(epoch_us(file_mtime) AS VARCHAR)) AS versions
+FROM (SELECT 'tracks' AS corpus, path, file_mtime FROM track_records
+      UNION ALL SELECT 'annotations', path, file_mtime FROM annotations)
+GROUP BY corpus, CAST(timezone('UTC', file_mtime) AS DATE)"""
