@@ -6,6 +6,11 @@ import pytest
 from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(__file__))
+# Python workers import the package too (decoders run inside mapInArrow).
+REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    p for p in (REPO, os.path.dirname(os.path.abspath(__file__)), os.environ.get("PYTHONPATH")) if p
+)
 
 
 @pytest.fixture(scope="session")
