@@ -254,27 +254,32 @@ def similar_sets(
     """Item pairs whose element sets have Jaccard similarity >= ``threshold``.
 
     Items with identical sets are collapsed first, so LSH runs over distinct
-    sets; MinHash signatures (``bands * rows`` hash functions, built-in
-    ``xxhash64``) are banded, and sets sharing a band bucket become
-    candidates.  Every candidate's exact Jaccard is computed from the sets,
-    so no reported pair falls below ``threshold``; a pair with Jaccard J is
-    found with probability 1 - (1 - J^rows)^bands (> 0.999 at J = 0.8).
+    sets.  Each set's MinHash signature (``bands * rows`` built-in
+    ``xxhash64`` functions) is computed inside its own row with array
+    lambdas, so nothing is exploded per hash function; the signature is cut
+    into bands and sets sharing a band bucket become candidates.  Every
+    candidate's exact Jaccard is computed from the sets, so no reported pair
+    falls below ``threshold``; a pair with Jaccard J is found with
+    probability 1 - (1 - J^rows)^bands (> 0.999 at J = 0.8).
     """
     k = bands * rows
     pairs = members.select(F.col(item).alias("item"), F.col(element).alias("e")).where(
         F.col("e").isNotNull()).distinct()
     sets = pairs.groupBy("item").agg(F.sort_array(F.collect_list("e")).alias("elems")).where(
         F.size("elems") >= min_size)
-    sets = sets.withColumn("set_id", F.sha2(F.to_json("elems"), 256))
+    sets = cut_lineage(sets.withColumn("set_id", F.sha2(F.to_json("elems"), 256)))
     distinct_sets = sets.groupBy("set_id").agg(F.first("elems").alias("elems"))
-    hashed = distinct_sets.select(
-        "set_id", F.explode("elems").alias("e")).select(
-        "set_id", F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(k - 1)), lambda i: F.xxhash64("e", i))).alias(
-            "pos", "h"))
-    mins = hashed.groupBy("set_id", "pos").agg(F.min("h").alias("h"))
-    bucket = mins.groupBy("set_id", (F.col("pos") / rows).cast("int").alias("band")).agg(
-        F.xxhash64(F.sort_array(F.collect_list(F.struct("pos", "h")))).alias("bucket"))
-    a, b = bucket.alias("a"), bucket.alias("b")
+    signature = F.transform(
+        F.sequence(F.lit(0), F.lit(k - 1)),
+        lambda i: F.array_min(F.transform("elems", lambda e: F.xxhash64(e, i))),
+    )
+    band_keys = F.transform(
+        F.sequence(F.lit(0), F.lit(bands - 1)),
+        lambda b: F.struct(b.alias("band"), F.xxhash64(F.slice("sig", b * rows + 1, rows)).alias("bucket")),
+    )
+    buckets = distinct_sets.select("set_id", signature.alias("sig")).select(
+        "set_id", F.explode(band_keys).alias("k")).select("set_id", "k.band", "k.bucket")
+    a, b = buckets.alias("a"), buckets.alias("b")
     candidates = (
         a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket"))
                & (F.col("a.set_id") < F.col("b.set_id")))

@@ -33,20 +33,18 @@ def new_work_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` usable from the configured shared folder."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_dir(spark))
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and drop its lineage.
+    """Write ``df`` once as Parquet in the shared folder and continue from the files.
 
-    Reliable checkpoints survive the loss of executors, unlike cached or
-    locally checkpointed blocks; iterative jobs call this every few rounds.
+    The written table survives the loss of executors (unlike cached or
+    locally checkpointed blocks), is computed once (an RDD checkpoint runs
+    its input twice), and reads back with column pruning and filter
+    pushdown.  Iterative jobs call this every round to keep plans short.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_work_path(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
