@@ -29,6 +29,7 @@ def _staging_with_awkward_text(spark):
     songs.append(("SO2", "TRN", None, None, None, None, None))
     tables["nodes_songs"] = spark.createDataFrame(songs, NODE_TABLES[1].staging_schema())
     tables["nodes_years"] = spark.createDataFrame([(1990,), (2001,)], "year int")
+    tables["nodes_tags"] = spark.createDataFrame([("rock",), (None,), ("a,b",)], "tag string")  # NULL row survives
     tables["rel_song_year"] = spark.createDataFrame([("TR1", 1990), ("TR1", 1990)], "src string, dst int")
     tables["rel_song_has_tag"] = spark.createDataFrame([("TR1", "a,b", 0.5), ("TR2", 'q"q', None)],
                                                        "src string, dst string, weight double")

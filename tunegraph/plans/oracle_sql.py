@@ -440,3 +440,38 @@ SELECT corpus, CAST(timezone('UTC', file_mtime) AS DATE) AS day, count(DISTINCT
 FROM (SELECT 'tracks' AS corpus, path, file_mtime FROM track_records
       UNION ALL SELECT 'annotations', path, file_mtime FROM annotations)
 GROUP BY corpus, CAST(timezone('UTC', file_mtime) AS DATE)"""
+LATEST_TRACK_FILE_VERSIONS = _C + """
+SELECT path, track_id, song_id, artist_id, artist_name, title, year, release, file_mtime FROM latest_tracks"""
+LISTED_SOURCE_FILES = """
+SELECT DISTINCT 'tracks' AS corpus, path FROM track_records
+WHERE starts_with(path, 'data/') AND len(string_split(path, '/')) = 5 AND ends_with(path, '.h5')
+  AND length(string_split(path, '/')[5]) > 3
+UNION ALL
+SELECT DISTINCT 'annotations', path FROM annotations
+WHERE starts_with(path, 'tags/') AND len(string_split(path, '/')) = 5 AND ends_with(path, '.json')
+  AND length(string_split(path, '/')[5]) > 5"""
+SAVED_GRAPH_TABLE_COUNTS = _B + """
+SELECT table_name, count(*) AS row_count FROM all_marks WHERE reason IS NULL GROUP BY table_name"""
+_HEADERS = """
+, headers(table_name, short_name, plain, typed) AS (VALUES
+  ('nodes_artists', 'artist', 'artist_id,artist_mbid,artist_7did,artist_name', 'id:ID(artist),idmb,id7d,name'),
+  ('nodes_songs', 'song', 'song_id,track_id,song_name,danceability,duration,energy,loudness',
+   'songid,trackid:ID(song),title,danceability:FLOAT,duration:FLOAT,energy:FLOAT,loudness:FLOAT'),
+  ('nodes_albums', 'album', 'album_name', 'name:ID(album)'),
+  ('nodes_years', 'year', 'year', 'year:ID(year)'),
+  ('nodes_tags', 'tag', 'tag_name', 'tag:ID(tag)'),
+  ('rel_similar_artists', 'sim-a', 'from_artist,to_artist', ':START_ID(artist),:END_ID(artist)'),
+  ('rel_performs', 'perf', 'artist_id,song_id', ':START_ID(artist),:END_ID(song)'),
+  ('rel_artist_has_album', 'has-album', 'artist_id,album_name', ':START_ID(artist),:END_ID(album)'),
+  ('rel_artist_has_tag', 'a-has-tag', 'artist_id,tag_name,tag_frq,tag_w',
+   ':START_ID(artist),:END_ID(tag),frq:FLOAT,weight:FLOAT'),
+  ('rel_song_in_album', 'in-album', 'song_id,album_name', ':START_ID(song),:END_ID(album)'),
+  ('rel_similar_songs', 'sim-s', 'from_track,to_track,sim_measure', ':START_ID(song),:END_ID(song),weight:FLOAT'),
+  ('rel_song_has_tag', 's-has-tag', 'track_id,tag_name,tag_w', ':START_ID(song),:END_ID(tag),weight:FLOAT'),
+  ('rel_song_year', 'release', 'song_id,year', ':START_ID(song),:END_ID(year)')),
+counts AS (""" + STAGING_ROW_COUNTS[len(_S):] + """)
+"""
+HEADED_CSV_EXPORT_COUNTS = _S + _HEADERS + """
+SELECT h.table_name, h.plain AS header, c.row_count FROM headers h JOIN counts c ON c.table_name = h.table_name"""
+IMPORT_BUNDLE_COUNTS = _S + _HEADERS + """
+SELECT h.short_name, h.typed AS header, c.row_count FROM headers h JOIN counts c ON c.table_name = h.table_name"""

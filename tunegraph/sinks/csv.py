@@ -34,6 +34,15 @@ CSV_WRITE_OPTIONS = {
 CSV_READ_OPTIONS = {"quote": '"', "escape": '"', "multiLine": "true", "mode": "FAILFAST"}
 
 
+def write_options(df: DataFrame) -> dict:
+    """Writer options for ``df``: quote where needed, and every field of one-column tables.
+
+    A NULL in a one-column table would otherwise become an empty line,
+    which CSV readers skip; quoted, it reads back as an empty field.
+    """
+    return dict(CSV_WRITE_OPTIONS, quoteAll="true") if len(df.columns) == 1 else CSV_WRITE_OPTIONS
+
+
 def plain_header(table_name: str) -> str:
     t = NODES_BY_NAME.get(table_name) or EDGES_BY_NAME[table_name]
     return t.plain_header
@@ -56,7 +65,7 @@ def write_headed_csv(tables: dict[str, DataFrame], out_dir: str, single_file: bo
         df = df.toDF(*plain_header(name).split(","))
         if single_file:
             df = df.coalesce(1)
-        df.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).option("header", "true").csv(
+        df.write.mode("errorifexists").options(**write_options(df)).option("header", "true").csv(
             f"{out_dir}/{name}"
         )
 
@@ -72,7 +81,8 @@ def write_import_bundle(spark: SparkSession, tables: dict[str, DataFrame], out_d
     for name in STAGING_ORDER:
         short = short_name(name)
         folder = f"{staging_root}/{short}"
-        tables[name].write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).option("header", "false").csv(folder)
+        tables[name].write.mode("errorifexists").options(**write_options(tables[name])).option(
+            "header", "false").csv(folder)
         parts = [p for p in fs.list_names(spark, folder) if p.startswith("part-")]
         for i, part in enumerate(parts):
             fs.rename(spark, f"{folder}/{part}", f"{out_dir}/{short}-{i:03d}")

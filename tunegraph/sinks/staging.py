@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tunegraph.schema import STAGING_ORDER
-from tunegraph.sinks.csv import CSV_WRITE_OPTIONS
+from tunegraph.sinks.csv import write_options
 
 
 def write_staging(tables, out_dir: str) -> None:
@@ -16,5 +16,5 @@ def write_staging(tables, out_dir: str) -> None:
     """
     for name in STAGING_ORDER:
         df: DataFrame = tables[name]
-        df.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).option("header", "false").csv(
+        df.write.mode("errorifexists").options(**write_options(df)).option("header", "false").csv(
             f"{out_dir}/{name}")
