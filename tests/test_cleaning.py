@@ -93,3 +93,10 @@ def test_normalize_weights_zero_total(spark):
     df = spark.createDataFrame([([1.0, 3.0],), ([0.0, 0.0],), ([],)], "w array<double>")
     got = [r.n for r in df.select(normalize_weights("w").alias("n")).collect()]
     assert got == [[0.25, 0.75], [None, None], []]
+
+
+def test_csv_line_quotes_where_needed(spark):
+    from tunegraph.functions import csv_line
+
+    df = spark.createDataFrame([("a", 'b,"c"', None, 1.5)], "x string, y string, z string, w double")
+    assert df.select(csv_line("x", "y", "z", "w").alias("l")).first().l == 'a,"b,""c""",,1.5'

@@ -107,3 +107,22 @@ def test_single_table_job_prunes_columns(spark, small_dir):
     assert "similar_artists" not in plan and "artist_name" not in plan
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     assert df.where(F.col("year") <= 0).count() == 0
+
+
+def test_bulk_import_job_writes_graph_and_rejects(spark, scratch):
+    import pytest as _pytest
+
+    from tunegraph.plans.loading import run_bulk_import
+    from tunegraph.sinks.graph import TargetExists
+    from tunegraph.sources.graph import load_graph
+
+    st = staging_tables(_tracks(spark), _docs(spark))
+    counts = {r.table_name: r.loaded for r in run_bulk_import(st, scratch).collect()}
+    back = load_graph(spark, scratch)
+    assert {name: df.count() for name, df in back.tables().items()} == counts
+    rejects = spark.read.parquet(f"{scratch}/_rejects")
+    assert rejects.where("table_name = 'rel_song_year' AND reason = 'missing_target'").count() == 1
+    with _pytest.raises(TargetExists):
+        run_bulk_import(st, scratch)
+    with _pytest.raises(loading.TooManyRejects):
+        run_bulk_import(st, f"{scratch}-strict", tolerance=0)

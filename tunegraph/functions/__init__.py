@@ -2,6 +2,7 @@
 
 from tunegraph.functions.columns import (
     array_total,
+    csv_line,
     divide_or_null,
     empty_to_null,
     fold_case,
@@ -17,6 +18,7 @@ from tunegraph.functions.columns import (
 
 __all__ = [
     "array_total",
+    "csv_line",
     "divide_or_null",
     "empty_to_null",
     "fold_case",

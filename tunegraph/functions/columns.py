@@ -103,3 +103,8 @@ def parse_crawl_time(c: Column | str) -> Column:
         F.concat(c, F.lit(" +0000")), F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS] Z")
     )
     return F.when(c.rlike(CRAWL_TIME_TEXT), parsed)
+
+
+def csv_line(*cols: Column | str) -> Column:
+    """Fields as one CSV line, quoted where needed (commas, quotes and newlines survive)."""
+    return F.to_csv(F.struct(*[_col(c) for c in cols]), {"quote": '"', "escape": '"'})
