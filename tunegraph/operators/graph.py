@@ -104,6 +104,7 @@ def match_path(
     where: Column | None = None,
     unique_edges: bool = False,
     start_nodes: DataFrame | None = None,
+    properties: set[str] | None = None,
 ) -> DataFrame:
     """All matches of a fixed-length path, one row per match.
 
@@ -112,6 +113,12 @@ def match_path(
     side).  With ``unique_edges`` one match never uses the same edge twice
     (nodes may repeat); edges are identified by all their columns, which is
     exact for tables whose rows are distinct.
+
+    ``properties`` names the variables whose node properties the caller
+    reads; other variables get only their key column, taken from the edge.
+    A loaded edge always has both ends loaded, so skipping those node joins
+    changes no result and saves a shuffle join per skipped node.  ``None``
+    binds every variable.
     """
     labels = {start: start_label}
     rows = _prefixed(start_nodes if start_nodes is not None else g.node(start_label), start)
@@ -135,9 +142,12 @@ def match_path(
             rows = rows.where(F.col(far_key) == F.col(f"{eprefix}_{far}"))
         else:
             labels[hop.to] = far_label
-            far_nodes = _prefixed(g.node(far_label), hop.to)
             far_key = f"{hop.to}_{NODES_BY_LABEL[far_label].graph_key}"
-            rows = rows.join(far_nodes, F.col(far_key) == F.col(f"{eprefix}_{far}"))
+            if properties is None or hop.to in properties:
+                far_nodes = _prefixed(g.node(far_label), hop.to)
+                rows = rows.join(far_nodes, F.col(far_key) == F.col(f"{eprefix}_{far}"))
+            else:
+                rows = rows.withColumn(far_key, F.col(f"{eprefix}_{far}"))
         if unique_edges:
             cols = [f"{eprefix}_{c}" for c in table.columns]
             for other in used.get(hop.edge, []):

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from tunegraph.operators.graph import Hop, PropertyGraph, edges_of_type, key_as_text, match_path
 from tunegraph.schema import EDGE_TABLES, NODE_TABLES
 
-PATH_COLUMNS = ["artist_id", "artist_name", "track_id", "song_title", "album_name"]
 
 
 def _as_col(value) -> Column:
@@ -47,6 +46,7 @@ def artist_album_triangles(g: PropertyGraph, artist_name) -> DataFrame:
         [Hop("rel_performs", "s"), Hop("rel_song_in_album", "b"),
          Hop("rel_artist_has_album", "a", direction="in")],
         where=F.col("a_name") == _as_col(artist_name),
+        properties={"a", "s"},
     )
     return _path_rows(rows)
 
@@ -56,6 +56,7 @@ def artist_songs_albums(g: PropertyGraph, artist_name) -> DataFrame:
     rows = match_path(
         g, "a", "ARTIST", [Hop("rel_performs", "s"), Hop("rel_song_in_album", "b")],
         where=F.col("a_name") == _as_col(artist_name),
+        properties={"a", "s"},
     )
     return _path_rows(rows)
 
@@ -94,7 +95,8 @@ def songs_per_artist(g: PropertyGraph) -> DataFrame:
 
 def songs_albums_per_artist(g: PropertyGraph) -> DataFrame:
     """Distinct songs and albums over artist -> song -> album paths, per artist name."""
-    rows = match_path(g, "a", "ARTIST", [Hop("rel_performs", "s"), Hop("rel_song_in_album", "b")])
+    rows = match_path(g, "a", "ARTIST", [Hop("rel_performs", "s"), Hop("rel_song_in_album", "b")],
+                      properties={"a"})
     return (
         rows.groupBy(F.col("a_name").alias("artist_name"))
         .agg(
@@ -128,6 +130,7 @@ def similar_songs_with_artists(g: PropertyGraph, title) -> DataFrame:
          Hop("rel_performs", "a2", direction="in")],
         where=F.col("s_title") == _as_col(title),
         unique_edges=True,
+        properties={"a1", "s"},
     )
     return rows.select(
         F.col("a1_id").alias("artist_id"),
