@@ -10,6 +10,8 @@ merge graph) followed by the query's own SELECT.
 
 from __future__ import annotations
 
+import re
+
 _NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
 HOT_ARTIST = "(SELECT name FROM g_artists WHERE id = 'ARVQ7HOT00C0LLECTV')"
 
@@ -475,3 +477,52 @@ HEADED_CSV_EXPORT_COUNTS = _S + _HEADERS + """
 SELECT h.table_name, h.plain AS header, c.row_count FROM headers h JOIN counts c ON c.table_name = h.table_name"""
 IMPORT_BUNDLE_COUNTS = _S + _HEADERS + """
 SELECT h.short_name, h.typed AS header, c.row_count FROM headers h JOIN counts c ON c.table_name = h.table_name"""
+CURRENT_TYPED_DOCUMENTS = _C + r"""
+SELECT path, track_id, artist, title,
+       CASE WHEN regexp_full_match(timestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?')
+            THEN TRY_CAST(timestamp AS TIMESTAMP) END AS crawl_time,
+       list_transform(coalesce(similars, []), lambda p: {'track_id': p[1], 'score': CAST(p[2] AS DOUBLE)}) AS similars,
+       list_transform(coalesce(tags, []), lambda p: {'tag': p[1], 'weight': CAST(p[2] AS DOUBLE)}) AS tags,
+       file_mtime
+FROM docs"""
+
+
+def _over_early_delivery(*blocks: str) -> str:
+    """The same CTEs over the files written before 2011-07-01 UTC, names suffixed ``_old``."""
+    text = ",\n".join(b.strip("\n") for b in blocks)
+    for name in re.findall(r"^(\w+) AS \(", text, re.M):
+        text = re.sub(rf"\b{name}\b", f"{name}_old", text)
+    return text.replace("FROM track_records", "FROM old_track_records").replace(
+        "FROM annotations", "FROM old_annotations")
+
+
+_EARLY_INPUTS = """
+old_track_records AS (SELECT * FROM track_records WHERE file_mtime < TIMESTAMPTZ '2011-07-01 00:00:00+00'),
+old_annotations AS (SELECT * FROM annotations WHERE file_mtime < TIMESTAMPTZ '2011-07-01 00:00:00+00')"""
+
+
+def _diff_row(table: str, new: str, cols: str, multiset: bool) -> str:
+    op = "EXCEPT ALL" if multiset else "EXCEPT"
+    return (f"SELECT '{table}' AS table_name, "
+            f"(SELECT count(*) FROM (SELECT {cols} FROM {new} {op} SELECT {cols} FROM {new}_old)) AS added, "
+            f"(SELECT count(*) FROM (SELECT {cols} FROM {new}_old {op} SELECT {cols} FROM {new})) AS removed")
+
+
+BULK_GRAPH_CHANGES = _with(
+    CLEANING_CTES, STAGING_CTES, BULK_CTES, _EARLY_INPUTS,
+    _over_early_delivery(CLEANING_CTES, STAGING_CTES, BULK_CTES),
+) + "\nUNION ALL ".join([
+    _diff_row("nodes_artists", "g_artists", "id", False),
+    _diff_row("nodes_songs", "g_songs", "trackid", False),
+    _diff_row("nodes_albums", "g_albums", "name", False),
+    _diff_row("nodes_years", "g_years", "year", False),
+    _diff_row("nodes_tags", "g_tags", "tag", False),
+    _diff_row("rel_similar_artists", "e_sim_artists", "src, dst", True),
+    _diff_row("rel_performs", "e_performs", "src, dst", True),
+    _diff_row("rel_artist_has_album", "e_has_album", "src, dst", True),
+    _diff_row("rel_artist_has_tag", "e_artist_tag", "src, dst, frq, weight", True),
+    _diff_row("rel_song_in_album", "e_in_album", "src, dst", True),
+    _diff_row("rel_similar_songs", "e_sim_songs", "src, dst, weight", True),
+    _diff_row("rel_song_has_tag", "e_song_tag", "src, dst, weight", True),
+    _diff_row("rel_song_year", "e_song_year", "src, dst", True),
+])
