@@ -316,13 +316,17 @@ def reciprocal_similar_artists(g: PropertyGraph) -> DataFrame:
 def similar_songs_two_hops(g: PropertyGraph, track_id) -> DataFrame:
     """Songs t != s reachable by exactly two SIMILAR_TO edges s -> m -> t, with path counts.
 
-    The second hop is aggregated per middle song first, so a hub middle
-    song contributes one row per distinct target, weighted by its paths.
+    Only edges leaving the seed's direct neighbours are read (a semi-join
+    before any aggregation), and they are counted per (middle, target)
+    before the join, so a hub middle song contributes one row per target.
     """
     e = g.edge("rel_similar_songs").select("src", "dst")
     first = e.where(F.col("src") == _as_col(track_id)).groupBy(F.col("dst").alias("m")).agg(
         F.count("*").alias("p1"))
-    second = e.groupBy(F.col("src").alias("m"), F.col("dst").alias("t")).agg(F.count("*").alias("p2"))
+    second = (
+        e.join(first.select(F.col("m").alias("src")), "src", "left_semi")
+        .groupBy(F.col("src").alias("m"), F.col("dst").alias("t")).agg(F.count("*").alias("p2"))
+    )
     return (
         first.join(second, "m")
         .where(F.col("t") != _as_col(track_id))
@@ -333,14 +337,18 @@ def similar_songs_two_hops(g: PropertyGraph, track_id) -> DataFrame:
 
 
 def songs_sharing_tags(g: PropertyGraph, track_id, min_shared: int) -> DataFrame:
-    """Other songs whose tag sets share at least ``min_shared`` tags with one song's."""
-    tags = g.edge("rel_song_has_tag").select("src", "dst").distinct()
-    mine = tags.where(F.col("src") == _as_col(track_id)).select(F.col("dst").alias("tag"))
-    others = tags.where(F.col("src") != _as_col(track_id)).select(
-        F.col("src").alias("other_track_id"), F.col("dst").alias("tag"))
+    """Other songs whose tag sets share at least ``min_shared`` tags with one song's.
+
+    Edges are first restricted to the seed's tags (a semi-join), so only
+    songs that share a tag are de-duplicated and counted.
+    """
+    edges = g.edge("rel_song_has_tag").select("src", "dst")
+    mine = edges.where(F.col("src") == _as_col(track_id)).select(F.col("dst").alias("tag")).distinct()
     return (
-        others.join(mine, "tag", "left_semi")
-        .groupBy("other_track_id")
+        edges.where(F.col("src") != _as_col(track_id))
+        .join(mine.select(F.col("tag").alias("dst")), "dst", "left_semi")
+        .distinct()
+        .groupBy(F.col("src").alias("other_track_id"))
         .agg(F.count("*").alias("shared_tags"))
         .where(F.col("shared_tags") >= F.lit(min_shared))
         .select(_as_col(track_id).alias("track_id"), "other_track_id", "shared_tags")
