@@ -120,5 +120,9 @@ def test_upsert_is_independent_of_batch_split_and_order(spark, scratch):
     expect = {"p1": 5, "p2": 2, "p3": 9}
     for result in (one, split, again):
         assert {r.path: r.year for r in result.collect()} == expect
-    log = spark.read.json(f"{scratch}/split/_applied").collect()
-    assert sorted(r.batch_id for r in log) == ["b1", "b2", "b3"]
+    log = spark.read.json(f"{scratch}/split/_log").collect()
+    assert sorted(r.batch_id for r in log if r.kind == "batch") == ["b1", "b2", "b3"]
+    assert [r.kind for r in sorted(log, key=lambda r: r.seq)][-1] == "snapshot"
+    late = [("b4", spark.createDataFrame([row("p3", 1, 1), row("p4", 1, 4)], TRACK_RECORDS_SCHEMA))]
+    after = upsert_batches(spark, late, f"{scratch}/split", compact_at_end=False)
+    assert {r.path: r.year for r in after.collect()} == dict(expect, p4=4)  # older p3 changes nothing

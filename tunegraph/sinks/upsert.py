@@ -1,11 +1,18 @@
 """Keeping a current table of track files up to date from arriving batches.
 
 The table holds, per path, the row with the greatest ``file_mtime`` seen so
-far.  Each applied batch produces a new snapshot folder (never the one being
-read) and a line in the table's log of applied batches; a batch already in
-the log is skipped, so a rerun after a stop resumes where it left off and
-repeating a batch is harmless.  Because "latest per path" is associative and
-idempotent, any batch split and any arrival order give the same table.
+far.  It is log-structured: each applied batch appends its own folder (the
+batch's latest version per path) and a line to the table's log; the current
+table is the latest version per path over the newest snapshot and the
+batches logged after it.  A compaction writes a new snapshot folder (never
+over the one being read) and logs it.  Costs: O(batch) per applied batch,
+one merge (a hash exchange on ``path`` with a map-side group limit) per read
+or compaction.
+
+A batch already in the log is skipped, so a rerun after a stop resumes where
+it left off and repeating a batch is harmless.  Because "latest per path" is
+associative and idempotent, any batch split and any arrival order give the
+same table.
 """
 
 from __future__ import annotations
@@ -19,45 +26,64 @@ from tunegraph.operators.cleaning import latest_versions
 from tunegraph.schema import TRACK_RECORDS_SCHEMA
 from tunegraph.sinks import fs
 
-LOG_SCHEMA = "batch_id string, seq int, snapshot string"
+LOG_SCHEMA = "batch_id string, seq int, kind string, folder string"
 
 
 def _log(spark: SparkSession, table_dir: str) -> list:
-    log_dir = f"{table_dir}/_applied"
+    log_dir = f"{table_dir}/_log"
     if not fs.exists(spark, log_dir):
         return []
     return spark.read.schema(LOG_SCHEMA).json(log_dir).orderBy("seq").collect()
 
 
-def current_snapshot(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The latest snapshot of the table, or None before the first batch."""
-    log = _log(spark, table_dir)
-    if not log:
-        return None
-    return spark.read.schema(TRACK_RECORDS_SCHEMA).parquet(log[-1].snapshot)
+def _append_log(spark: SparkSession, table_dir: str, batch_id: str, seq: int, kind: str, folder: str) -> None:
+    entry = spark.createDataFrame([(batch_id, seq, kind, folder)], LOG_SCHEMA)
+    entry.coalesce(1).write.mode("append").json(f"{table_dir}/_log")
+
+
+def _live_folders(log: list) -> list[str]:
+    """The newest snapshot and every batch folder logged after it."""
+    start = max((i for i, r in enumerate(log) if r.kind == "snapshot"), default=0)
+    return [r.folder for r in log[start:]]
+
+
+def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The latest version per path over the live folders of the table."""
+    folders = _live_folders(_log(spark, table_dir))
+    if not folders:
+        return spark.createDataFrame([], TRACK_RECORDS_SCHEMA)
+    return latest_versions(spark.read.schema(TRACK_RECORDS_SCHEMA).parquet(*folders))
 
 
 def apply_batch(spark: SparkSession, table_dir: str, batch_id: str, batch: DataFrame) -> bool:
-    """Merge one batch into the table; returns False when it was applied before."""
+    """Append one batch to the table; returns False when it was applied before."""
     log = _log(spark, table_dir)
     if any(r.batch_id == batch_id for r in log):
         return False
     seq = (log[-1].seq + 1) if log else 1
-    rows = batch.select(*TRACK_RECORDS_SCHEMA.fieldNames())
-    if log:
-        rows = spark.read.schema(TRACK_RECORDS_SCHEMA).parquet(log[-1].snapshot).unionByName(rows)
-    snapshot = f"{table_dir}/snapshot-{seq:05d}-{uuid.uuid4().hex[:8]}"
-    latest_versions(rows).repartition("path").sortWithinPartitions("path").write.parquet(snapshot)
-    entry = spark.createDataFrame([(batch_id, seq, snapshot)], LOG_SCHEMA)
-    entry.coalesce(1).write.mode("append").json(f"{table_dir}/_applied")
+    folder = f"{table_dir}/batch-{seq:06d}-{uuid.uuid4().hex[:8]}"
+    latest_versions(batch.select(*TRACK_RECORDS_SCHEMA.fieldNames())).write.parquet(folder)
+    _append_log(spark, table_dir, batch_id, seq, "batch", folder)
     return True
 
 
-def upsert_batches(spark: SparkSession, batches: list[tuple[str, DataFrame]], table_dir: str) -> DataFrame:
-    """Apply ``(batch_id, rows)`` batches in order and return the current table."""
+def compact(spark: SparkSession, table_dir: str) -> None:
+    """Write the current table as a new snapshot folder and log it."""
+    log = _log(spark, table_dir)
+    if not log or log[-1].kind == "snapshot":
+        return
+    seq = log[-1].seq + 1
+    folder = f"{table_dir}/snapshot-{seq:06d}-{uuid.uuid4().hex[:8]}"
+    current_table(spark, table_dir).repartition("path").sortWithinPartitions("path").write.parquet(folder)
+    _append_log(spark, table_dir, f"snapshot-{seq}", seq, "snapshot", folder)
+
+
+def upsert_batches(
+    spark: SparkSession, batches: list[tuple[str, DataFrame]], table_dir: str, compact_at_end: bool = True
+) -> DataFrame:
+    """Apply ``(batch_id, rows)`` batches in order, compact once, and return the current table."""
     for batch_id, rows in batches:
         apply_batch(spark, table_dir, batch_id, rows)
-    current = current_snapshot(spark, table_dir)
-    if current is None:
-        return spark.createDataFrame([], TRACK_RECORDS_SCHEMA)
-    return current.where(F.col("path").isNotNull())
+    if compact_at_end:
+        compact(spark, table_dir)
+    return current_table(spark, table_dir).where(F.col("path").isNotNull())
