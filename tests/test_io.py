@@ -126,3 +126,18 @@ def test_upsert_is_independent_of_batch_split_and_order(spark, scratch):
     late = [("b4", spark.createDataFrame([row("p3", 1, 1), row("p4", 1, 4)], TRACK_RECORDS_SCHEMA))]
     after = upsert_batches(spark, late, f"{scratch}/split", compact_at_end=False)
     assert {r.path: r.year for r in after.collect()} == dict(expect, p4=4)  # older p3 changes nothing
+
+
+def test_list_corpus_from_folders(spark):
+    import os
+    import tempfile
+
+    from tunegraph.sinks.manifest import list_corpus
+
+    base = tempfile.mkdtemp(prefix="run-")
+    for rel in ["data/A/B/C/TR1.h5", "data/A/B/C/TR2.h5", "data/A/B/TR3.h5", "data/A/B/C/TR4.json"]:
+        os.makedirs(os.path.dirname(f"{base}/{rel}"), exist_ok=True)
+        with open(f"{base}/{rel}", "wb") as f:
+            f.write(b"x")
+    got = sorted(r.path for r in list_corpus(spark, base, "data", ".h5").collect())
+    assert got == ["data/A/B/C/TR1.h5", "data/A/B/C/TR2.h5"]
