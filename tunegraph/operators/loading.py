@@ -155,24 +155,27 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def bulk_load(staging) -> BulkLoad:
+def bulk_load(staging, keep=None) -> BulkLoad:
     """Load the thirteen staging tables under the bulk profile.
 
     Tables are built lazily: a query that reads one edge table marks only
-    that table and the two node tables its ends need.
+    that table and the two node tables its ends need.  ``keep(name, df)``,
+    when given, is applied to each marked table once (for example to write
+    it to the shared folder so later jobs read it instead of loading again).
     """
+    keep = keep or (lambda name, df: df)
     factories = {}
     nodes = {}
     edges = {}
     for t in NODE_TABLES:
-        factories[t.name] = lambda t=t: mark_nodes(staging[t.name], t)
+        factories[t.name] = lambda t=t: keep(t.name, mark_nodes(staging[t.name], t))
         nodes[t.label] = lambda t=t: loaded_nodes(marked[t.name], t)
     for t in EDGE_TABLES:
-        factories[t.name] = lambda t=t: mark_edges(
+        factories[t.name] = lambda t=t: keep(t.name, mark_edges(
             staging[t.name], t,
             graph.nodes[t.src_label].select(NODES_BY_LABEL[t.src_label].graph_key),
             graph.nodes[t.dst_label].select(NODES_BY_LABEL[t.dst_label].graph_key),
-        )
+        ))
         edges[t.name] = lambda t=t: marked[t.name].where(F.col("status").isNull()).drop("status")
     marked = LazyTables(factories)
     graph = PropertyGraph(LazyTables(nodes), LazyTables(edges))

@@ -82,5 +82,14 @@ def staging(raw: RawInputs, song_key: str = "track_id", materialize: bool = Fals
 
 
 def bulk(raw: RawInputs) -> BulkLoad:
-    """The bulk-profile load of one delivery (lazy tables, materialised inputs)."""
-    return bulk_load(staging(raw, materialize=True))
+    """The bulk-profile load of one delivery.
+
+    Each marked table (staged rows with their load status) is written once
+    to the shared folder when first needed and reused by later jobs over the
+    same input files; the graph, its rejects and its counts are filters and
+    aggregates over those tables.
+    """
+    return bulk_load(
+        staging(raw, materialize=True),
+        keep=lambda name, df: materialized(raw, f"bulk:{name}", lambda: df),
+    )
