@@ -54,14 +54,19 @@ def _folded_keys(staged: DataFrame, column: str, alias: str) -> DataFrame:
     return staged.select(c.alias(alias)).where(F.col(alias).isNotNull()).distinct()
 
 
-def merge_nodes_of(staging) -> LazyTables:
-    """The five node sets of one batch under the merge profile, by label (built lazily)."""
+def merge_nodes_of(staging, keep=None) -> LazyTables:
+    """The five node sets of one batch under the merge profile, by label (built lazily).
+
+    ``keep(name, df)``, when given, is applied once to each table as it is built.
+    """
+    keep = keep or (lambda name, df: df)
     return LazyTables({
-        "ARTIST": lambda: merge_artist_nodes(staging["nodes_artists"]),
-        "SONG": lambda: merge_song_nodes(staging["nodes_songs"]),
-        "ALBUM": lambda: _folded_keys(staging["nodes_albums"], "album_name", "name"),
-        "YEAR": lambda: staging["nodes_years"].where(F.col("year").isNotNull()).select("year").distinct(),
-        "TAG": lambda: _folded_keys(staging["nodes_tags"], "tag", "tag"),
+        "ARTIST": lambda: keep("nodes_artists", merge_artist_nodes(staging["nodes_artists"])),
+        "SONG": lambda: keep("nodes_songs", merge_song_nodes(staging["nodes_songs"])),
+        "ALBUM": lambda: keep("nodes_albums", _folded_keys(staging["nodes_albums"], "album_name", "name")),
+        "YEAR": lambda: keep("nodes_years",
+                             staging["nodes_years"].where(F.col("year").isNotNull()).select("year").distinct()),
+        "TAG": lambda: keep("nodes_tags", _folded_keys(staging["nodes_tags"], "tag", "tag")),
     })
 
 
@@ -97,19 +102,20 @@ def merge_edge_table(staging, nodes, t) -> DataFrame:
     return collapse_edges(e, [c for c, _ in t.properties])
 
 
-def merge_edges_of(staging, nodes) -> LazyTables:
+def merge_edges_of(staging, nodes, keep=None) -> LazyTables:
     """The eight edge sets of one batch, built lazily.
 
     ``staging`` must be extracted with ``song_id`` as the song end of
     PERFORMS, IN_ALBUM and RELEASED_ON.
     """
-    return LazyTables({t.name: (lambda t=t: merge_edge_table(staging, nodes, t)) for t in EDGE_TABLES})
+    keep = keep or (lambda name, df: df)
+    return LazyTables({t.name: (lambda t=t: keep(t.name, merge_edge_table(staging, nodes, t))) for t in EDGE_TABLES})
 
 
-def merge_batch(staging) -> PropertyGraph:
+def merge_batch(staging, keep=None) -> PropertyGraph:
     """One batch as a merge-profile graph (the result of loading it into an empty graph)."""
-    nodes = merge_nodes_of(staging)
-    return PropertyGraph(nodes, merge_edges_of(staging, nodes))
+    nodes = merge_nodes_of(staging, keep)
+    return PropertyGraph(nodes, merge_edges_of(staging, nodes, keep))
 
 
 def merge_into(existing: PropertyGraph | None, incoming: PropertyGraph) -> PropertyGraph:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tunegraph.operators import merging as mg
 from tunegraph.operators.graph import PropertyGraph
-from tunegraph.plans.common import bulk, early_delivery, inputs, staging
+from tunegraph.plans.common import bulk, early_delivery, inputs, materialized, staging
 from tunegraph.session import new_work_path
 from tunegraph.sinks.graph import save_graph
 from tunegraph.sources import RawInputs
@@ -15,8 +15,15 @@ from tunegraph.sources.graph import load_graph
 
 
 def merge_graph(raw: RawInputs) -> PropertyGraph:
-    """One delivery loaded into an empty graph under the merge profile."""
-    return mg.merge_batch(staging(raw, song_key="song_id", materialize=True))
+    """One delivery loaded into an empty graph under the merge profile.
+
+    Each table is written once to the shared folder when first needed and
+    reused by later jobs over the same input files.
+    """
+    return mg.merge_batch(
+        staging(raw, song_key="song_id", materialize=True),
+        keep=lambda name, df: materialized(raw, f"merge:{name}", lambda: df),
+    )
 
 
 def merge_import_graph(spark: SparkSession, data_dir: str) -> DataFrame:
