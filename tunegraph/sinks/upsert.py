@@ -1,4 +1,4 @@
-"""Keeping a current table of track files up to date from arriving batches.
+"""Keeping a current table of file versions up to date from arriving batches.
 
 The table holds, per path, the row with the greatest ``file_mtime`` seen so
 far.  It is log-structured: each applied batch appends its own folder (the
@@ -21,6 +21,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tunegraph.operators.cleaning import latest_versions
 from tunegraph.schema import TRACK_RECORDS_SCHEMA
@@ -47,34 +48,37 @@ def _live_folders(log: list) -> list[str]:
     return [r.folder for r in log[start:]]
 
 
-def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
+def current_table(spark: SparkSession, table_dir: str, schema: T.StructType = TRACK_RECORDS_SCHEMA) -> DataFrame:
     """The latest version per path over the live folders of the table."""
     folders = _live_folders(_log(spark, table_dir))
     if not folders:
-        return spark.createDataFrame([], TRACK_RECORDS_SCHEMA)
-    return latest_versions(spark.read.schema(TRACK_RECORDS_SCHEMA).parquet(*folders))
+        return spark.createDataFrame([], schema)
+    return latest_versions(spark.read.schema(schema).parquet(*folders))
 
 
-def apply_batch(spark: SparkSession, table_dir: str, batch_id: str, batch: DataFrame) -> bool:
+def apply_batch(
+    spark: SparkSession, table_dir: str, batch_id: str, batch: DataFrame,
+    schema: T.StructType = TRACK_RECORDS_SCHEMA,
+) -> bool:
     """Append one batch to the table; returns False when it was applied before."""
     log = _log(spark, table_dir)
     if any(r.batch_id == batch_id for r in log):
         return False
     seq = (log[-1].seq + 1) if log else 1
     folder = f"{table_dir}/batch-{seq:06d}-{uuid.uuid4().hex[:8]}"
-    latest_versions(batch.select(*TRACK_RECORDS_SCHEMA.fieldNames())).write.parquet(folder)
+    latest_versions(batch.select(*schema.fieldNames())).write.parquet(folder)
     _append_log(spark, table_dir, batch_id, seq, "batch", folder)
     return True
 
 
-def compact(spark: SparkSession, table_dir: str) -> None:
+def compact(spark: SparkSession, table_dir: str, schema: T.StructType = TRACK_RECORDS_SCHEMA) -> None:
     """Write the current table as a new snapshot folder and log it."""
     log = _log(spark, table_dir)
     if not log or log[-1].kind == "snapshot":
         return
     seq = log[-1].seq + 1
     folder = f"{table_dir}/snapshot-{seq:06d}-{uuid.uuid4().hex[:8]}"
-    current_table(spark, table_dir).repartition("path").sortWithinPartitions("path").write.parquet(folder)
+    current_table(spark, table_dir, schema).repartition("path").sortWithinPartitions("path").write.parquet(folder)
     _append_log(spark, table_dir, f"snapshot-{seq}", seq, "snapshot", folder)
 
 
