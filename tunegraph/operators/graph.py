@@ -15,6 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunegraph.frames import union_all
 from tunegraph.schema import EDGE_TABLES, EDGES_BY_NAME, NODE_TABLES, NODES_BY_LABEL
 
 
@@ -171,10 +172,7 @@ def edge_triplets(g: PropertyGraph) -> DataFrame:
         )
         for t in EDGE_TABLES
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 def edges_of_type(g: PropertyGraph, rel_type: str) -> DataFrame:
@@ -188,7 +186,4 @@ def edges_of_type(g: PropertyGraph, rel_type: str) -> DataFrame:
         for t in EDGE_TABLES
         if t.rel_type == rel_type
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return out
+    return union_all(parts, allow_missing=True)

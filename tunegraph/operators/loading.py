@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tunegraph.frames import union_all
 from tunegraph.functions import empty_to_null
 from tunegraph.operators.graph import LazyTables, PropertyGraph, key_as_text
 from tunegraph.schema import EDGE_TABLES, NODE_TABLES, NODES_BY_LABEL, EdgeTable, NodeTable
@@ -104,7 +105,7 @@ class BulkLoad:
             ).select(F.lit(name).alias("table_name"), "loaded", "rejected")
             for name, m in self.marked.items()
         ]
-        return _union(parts)
+        return union_all(parts)
 
     def rejects(self) -> DataFrame:
         """Every rejected row: table, reason, the row as JSON text, and its key(s) as text."""
@@ -126,7 +127,7 @@ class BulkLoad:
                     F.to_json(F.struct(*cols)).alias("record"),
                 )
             )
-        return _union(parts)
+        return union_all(parts)
 
     def report(self) -> DataFrame:
         """Reject counts by (table_name, reason)."""
@@ -145,15 +146,9 @@ class BulkLoad:
             )
             for t in EDGE_TABLES
         ]
-        return _union(parts)
+        return union_all(parts)
 
 
-def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
 
 def bulk_load(staging, keep=None) -> BulkLoad:
     """Load the thirteen staging tables under the bulk profile.
@@ -229,7 +224,7 @@ def unique_violations(staging: dict[str, DataFrame]) -> DataFrame:
             .where("copies > 1")
             .select(F.lit(table.label).alias("label"), "node_key", "copies")
         )
-    return _union(parts)
+    return union_all(parts)
 
 
 def id_conflicts(df: DataFrame, key: str, attr: str) -> DataFrame:

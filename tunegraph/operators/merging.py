@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunegraph.frames import union_all
 from tunegraph.functions import fold_case
 from tunegraph.operators.graph import LazyTables, PropertyGraph
 from tunegraph.operators.loading import dedupe_nodes, nulls_for_empty_strings
@@ -143,10 +144,7 @@ def table_counts(g: PropertyGraph) -> DataFrame:
         df.agg(F.count("*").alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
         for name, df in g.tables().items()
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 def snapshot_diff(old: PropertyGraph, new: PropertyGraph) -> DataFrame:
@@ -175,7 +173,4 @@ def snapshot_diff(old: PropertyGraph, new: PropertyGraph) -> DataFrame:
             F.coalesce(F.sum(F.greatest(F.col("n") - F.col("o"), F.lit(0))), F.lit(0)).alias("added"),
             F.coalesce(F.sum(F.greatest(F.col("o") - F.col("n"), F.lit(0))), F.lit(0)).alias("removed"),
         ).select(F.lit(t.name).alias("table_name"), "added", "removed"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("table_name", F.col("added").cast("bigint"), F.col("removed").cast("bigint"))
+    return union_all(parts).select("table_name", F.col("added").cast("bigint"), F.col("removed").cast("bigint"))

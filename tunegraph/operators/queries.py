@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunegraph.frames import union_all
 from tunegraph.operators.graph import Hop, PropertyGraph, edges_of_type, key_as_text, match_path
 from tunegraph.schema import EDGE_TABLES, NODE_TABLES
 
@@ -145,7 +146,7 @@ def node_summary(g: PropertyGraph) -> DataFrame:
     """Loaded node count per label; a label without nodes gives 0."""
     parts = [g.node(t.label).agg(F.count("*").alias("node_count")).select(
         F.lit(t.label).alias("label"), "node_count") for t in NODE_TABLES]
-    return _union(parts)
+    return union_all(parts)
 
 
 def edge_summary(g: PropertyGraph) -> DataFrame:
@@ -156,7 +157,7 @@ def edge_summary(g: PropertyGraph) -> DataFrame:
             F.lit(t.dst_label).alias("dst_label"), "edge_count")
         for t in EDGE_TABLES
     ]
-    return _union(parts).where("edge_count > 0")
+    return union_all(parts).where("edge_count > 0")
 
 
 def graph_summary(g: PropertyGraph) -> DataFrame:
@@ -164,7 +165,7 @@ def graph_summary(g: PropertyGraph) -> DataFrame:
     nodes = node_summary(g).select(
         F.col("label").alias("src_label"), F.lit(None).cast("string").alias("rel_type"),
         F.lit(None).cast("string").alias("dst_label"), F.col("node_count").alias("item_count"))
-    edges = _union([
+    edges = union_all([
         g.edge(t.name).agg(F.count("*").alias("item_count")).select(
             F.lit(t.src_label).alias("src_label"), F.lit(t.rel_type).alias("rel_type"),
             F.lit(t.dst_label).alias("dst_label"), "item_count")
@@ -206,9 +207,9 @@ def node_degrees(g: PropertyGraph) -> DataFrame:
         degree_rows.append(e.groupBy("dst").agg(F.count("*").alias("i")).select(
             F.lit(t.dst_label).alias("label"), key_as_text(F.col("dst")).alias("node_key"),
             F.lit(0).cast("bigint").alias("o"), "i"))
-    degrees = _union(degree_rows).groupBy("label", "node_key").agg(
+    degrees = union_all(degree_rows).groupBy("label", "node_key").agg(
         F.sum("o").alias("out_degree"), F.sum("i").alias("in_degree"))
-    nodes = _union([
+    nodes = union_all([
         g.node(t.label).select(F.lit(t.label).alias("label"), key_as_text(F.col(t.graph_key)).alias("node_key"))
         for t in NODE_TABLES
     ])
@@ -358,10 +359,3 @@ def songs_sharing_tags(g: PropertyGraph, track_id, min_shared: int) -> DataFrame
 def smallest_source_with(g: PropertyGraph, edge_name: str) -> Column:
     """The smallest source key of an edge table, as a scalar subquery."""
     return g.edge(edge_name).agg(F.min("src")).scalar()
-
-
-def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

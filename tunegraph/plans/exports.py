@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunegraph.frames import union_all
 from tunegraph.operators.merging import table_counts
 from tunegraph.plans.common import bulk, inputs, staging
 from tunegraph.schema import STAGING_ORDER
@@ -40,7 +41,7 @@ def export_import_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for name in STAGING_ORDER
     ]
-    return _union(parts)
+    return union_all(parts)
 
 
 def export_headed_csv(spark: SparkSession, data_dir: str, single_file: bool = False) -> DataFrame:
@@ -54,7 +55,7 @@ def export_headed_csv(spark: SparkSession, data_dir: str, single_file: bool = Fa
         )
         for name in STAGING_ORDER
     ]
-    return _union(parts)
+    return union_all(parts)
 
 
 def write_file_manifests(
@@ -69,7 +70,7 @@ def write_file_manifests(
         target = f"{out_dir}/{corpus}"
         write_manifest(corpus_files(sources[corpus], root, ext), target, overwrite)
         results.append(read_manifest(spark, target).select(F.lit(corpus).alias("corpus"), "path"))
-    return _union(results)
+    return union_all(results)
 
 
 def upsert_latest_track_records(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
@@ -87,10 +88,3 @@ def upsert_latest_track_records(spark: SparkSession, data_dir: str, table_dir: s
     return current.select(
         "path", "track_id", "song_id", "artist_id", "artist_name", "title", "year", "release", "file_mtime"
     )
-
-
-def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

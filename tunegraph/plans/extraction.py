@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunegraph.frames import union_all
 from tunegraph.operators import cleaning, staging as stg
 from tunegraph.plans.common import documents, inputs, kept, staging
 from tunegraph.schema import STAGING_ORDER
@@ -122,10 +123,7 @@ def staging_counts(tables: dict[str, DataFrame]) -> DataFrame:
         tables[name].agg(F.count("*").alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
         for name in STAGING_ORDER
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 def extract_graph_staging(spark: SparkSession, data_dir: str) -> DataFrame:
