@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunegraph.llm.tables import numbered, read_table
-from tunegraph.session import new_work_path
+from tunegraph.llm.tables import read_table, with_unique_ids
+from tunegraph.session import cut_lineage, new_work_path
 
 DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass":
@@ -59,46 +59,62 @@ def latest_entries(spark: SparkSession, state_dir: str) -> DataFrame:
     )
 
 
-def match_equal_texts(docs: DataFrame) -> DataFrame:
-    """Every row of ``docs``, packed in ``row``, with the group of equal texts it belongs to.
+def _check_bytes(rows: DataFrame, copies: DataFrame) -> None:
+    """Compare the full text of every copy with the one that stays."""
+    texts = cut_lineage(
+        rows.select("row_id", F.coalesce("row.text", F.lit("")).alias("text"))
+        .join(copies.select("row_id", "kept_row"), "row_id")
+    )
+    kept = texts.where("row_id = kept_row").select("kept_row", F.col("text").alias("kept_text"))
+    unlike = texts.join(kept, "kept_row").where("text != kept_text").select("row_id", "kept_row").first()
+    if unlike:
+        raise ValueError(f"different texts share a SHA-256: rows {unlike.row_id} and {unlike.kept_row}")
+
 
-    Adds ``digest`` (SHA-256), ``doc_id``, ``keep_id``, ``group_size`` and
-    ``kept``.  Texts are equal when their bytes are; null counts as empty.  The
+def find_copies(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``digest`` and ``doc_id`` of all rows, and the rows whose text occurs more than once.
+
+    ``rows`` has ``row_id`` and the packed ``row``.  The second table says for
+    each copy which row stays (``kept_row``, ``keep_id``) and how large its
+    group is.  Texts are equal when their bytes are; null counts as empty.  The
     row with the largest ``doc_id`` stays, null ids come last, and of rows that
     share the largest id exactly one stays.  An empty table gives no rows.
     Should two different texts ever share a digest, the job fails and names
     them instead of dropping either.
     """
-    spark = docs.sparkSession
-    rows = numbered(docs, digest=F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)))
-    rows = rows.withColumns({"doc_id": F.col("row.doc_id").cast("long"), "text": F.coalesce("row.text", F.lit(""))})
+    spark = rows.sparkSession
     state_dir = new_work_path(spark, "dedup-state")
-    rows.select("digest", "doc_id", "row_id").write.parquet(f"{state_dir}/arrivals")
+    rows.select(
+        F.unhex(F.sha2(F.coalesce("row.text", F.lit("")), 256)).alias("digest"),
+        F.col("row.doc_id").cast("long").alias("doc_id"), "row_id",
+    ).write.parquet(f"{state_dir}/arrivals")
     _update_state(spark, state_dir)
-    kept_texts = rows.select(F.col("row_id").alias("kept_row"), F.col("text").alias("kept_text"))
-    groups = (
-        latest_entries(spark, state_dir).where("group_size > 1")
-        .join(kept_texts, F.col("keeper.row_id") == F.col("kept_row"))
-    )
-    alike = F.when(
-        F.col("text") != F.col("kept_text"),
-        F.raise_error(F.concat(F.lit("different texts share a SHA-256; rows "), "row_id", F.lit(" and "), "kept_row")),
-    ).otherwise(F.col("row_id") == F.col("kept_row"))
-    return rows.join(groups, "digest", "left").select(
-        "row", "digest", "doc_id",
-        F.when(F.col("kept_row").isNull(), F.col("doc_id")).otherwise(F.col("keeper.doc_id")).alias("keep_id"),
-        F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-        F.when(F.col("kept_row").isNull(), True).otherwise(alike).alias("kept"),
+    arrivals = spark.read.schema("digest binary, doc_id long, row_id long").parquet(f"{state_dir}/arrivals")
+    groups = cut_lineage(latest_entries(spark, state_dir).where("group_size > 1"))
+    copies = cut_lineage(
+        arrivals.join(groups, "digest").select(
+            "row_id", F.col("keeper.row_id").alias("kept_row"), F.col("keeper.doc_id").alias("keep_id"), "group_size"
+        )
     )
+    _check_bytes(rows, copies)
+    return arrivals, copies
 
 
 def drop_equal_texts(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay, with their own columns."""
-    return match_equal_texts(docs).where("kept").select("row.*")
+    rows = with_unique_ids(docs)
+    _, copies = find_copies(rows)
+    return rows.join(copies.where("row_id != kept_row"), "row_id", "left_anti").select("row.*")
 
 
 def deduplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, which copy of its text stays."""
-    return match_equal_texts(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
-        "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256")
+    arrivals, copies = find_copies(with_unique_ids(read_table(spark, data_dir, "documents").select("doc_id", "text")))
+    alone = F.col("kept_row").isNull()
+    return arrivals.join(copies, "row_id", "left").select(
+        "doc_id",
+        F.when(alone, F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
+        F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
+        (alone | (F.col("row_id") == F.col("kept_row"))).alias("kept"),
+        F.lower(F.hex("digest")).alias("text_sha256"),
     )
