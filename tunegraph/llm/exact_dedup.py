@@ -19,6 +19,8 @@ DISK_STATE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "200",
+    # Else each partition sets 4 MB of disk aside, however little state it has.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     # Maintenance may lag behind: a batch ends when its changes are in the shared folder.
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
