@@ -7,10 +7,11 @@ sort.  The digits are hashes, as only equality matters:
 1. The first digit of a suffix is its *anchor*, the smallest hash of 32 bytes
    within its window of 100.  Neighbouring suffixes share an anchor, so a whole
    *run* of about 35 suffixes is sorted as one row.
-2. The second digit is the text that the run spans.  Where all runs of an anchor
-   span the same text, all but the earliest repeat it.
-3. Only suffixes whose runs differ, at the edges of a repetition, are sorted one
-   by one, by all 100 bytes.
+2. The second digit is the text that the run spans.  Of runs that span the same
+   text, all but the earliest repeat it.
+3. Where the runs of an anchor differ, at the edges of a repetition, the
+   earliest of each text are taken apart, and their suffixes are sorted one by
+   one, by all 100 bytes.
 """
 
 from __future__ import annotations
@@ -110,13 +111,15 @@ def _runs(texts: DataFrame, place_bits: int) -> DataFrame:
 
 
 def _suffixes(texts: DataFrame, place_bits: int) -> DataFrame:
-    """Every suffix of the runs listed in ``mixed``: two hashes of its 100 bytes, and its place."""
+    """Every suffix of the runs listed in ``leaders``: two hashes of its 100 bytes, and its place."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             parts = []
-            for number, text, runs in zip(b["number"].to_pylist(), b["text"], b["mixed"], strict=True):
-                places = _expand(np.asarray(runs.values), place_bits)
+            for number, text, runs in zip(b["number"].to_pylist(), b["text"], b["leaders"], strict=True):
+                places = _expand(_numbers(runs), place_bits)
+                if not len(places):
+                    continue
                 for start, data in _blocks(text):
                     here = places[(places >= start) & (places < start + BLOCK)] - start
                     if len(here):
@@ -124,7 +127,11 @@ def _suffixes(texts: DataFrame, place_bits: int) -> DataFrame:
                         parts.append((windows[here], grams[here + ANCHORS // 2], (number << place_bits) + start + here))
             yield _columns(parts, ["window", "middle", "suffix"])
 
-    return texts.select("number", "text", "mixed").mapInArrow(emit, "window long, middle long, suffix long")
+    return texts.select("doc_id", "number", "text", "leaders").mapInArrow(emit, "window long, middle long, suffix long")
+
+
+def _numbers(values: pa.ListScalar) -> np.ndarray:
+    return np.asarray(values.values) if values.is_valid else np.empty(0, np.int64)
 
 
 def _expand(runs: np.ndarray, place_bits: int) -> np.ndarray:
@@ -186,16 +193,20 @@ def cut_repeated_bytes(docs: DataFrame) -> DataFrame:
         .agg(F.min("run").alias("first"), F.max("run").alias("last"), F.min("span").alias("a"), F.max("span").alias("z"))
         .where("first != last").select("anchor", "first", (F.col("a") != F.col("z")).alias("is_mixed"))
     )
-    number = F.shiftright("run", place_bits + LENGTH_BITS).alias("number")
     marked = cut_lineage(
-        runs.join(shared, "anchor").where("is_mixed OR run != first").groupBy(number).agg(
-            F.collect_list(F.when(~F.col("is_mixed"), F.col("run"))).alias("repeated"),
-            F.collect_list(F.when(F.col("is_mixed"), F.col("run"))).alias("mixed"),
-        )
+        runs.join(shared, "anchor").where("is_mixed OR run != first").select("anchor", "span", "run", "is_mixed")
+    )
+    leaders = marked.where("is_mixed").groupBy("anchor", "span").agg(F.min("run").alias("run"))
+    lists = cut_lineage(
+        marked.select("run", F.lit(False).alias("leads")).unionByName(leaders.select("run", F.lit(True).alias("leads")))
+        .groupBy(F.shiftright("run", place_bits + LENGTH_BITS).alias("number"))
+        .agg(*(F.collect_list(F.when(F.col("leads") == leads, F.col("run"))).alias(name)
+               for name, leads in (("marked", False), ("leaders", True))))
     )
-    found = texts.join(marked, "number", "left")
+    # Both uses read the same columns of the texts, so that they are shuffled once.
+    found = texts.select("doc_id", "number", "text").join(lists, "number", "left")
     firsts = (
-        _suffixes(found.where("size(mixed) > 0"), place_bits)
+        _suffixes(found, place_bits)
         .groupBy("window", "middle").agg(F.min("suffix").alias("suffix"))
         .groupBy(F.shiftright("suffix", place_bits).alias("number"))
         .agg(F.collect_list(F.col("suffix").bitwiseAND((1 << place_bits) - 1)).alias("firsts"))
@@ -204,11 +215,12 @@ def cut_repeated_bytes(docs: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             rows = []
-            for text, *lists in zip(b["text"], b["repeated"], b["mixed"], b["firsts"], strict=True):
-                repeated, mixed, firsts = (np.asarray(x.values) if x.is_valid else np.empty(0, np.int64) for x in lists)
-                again = np.setdiff1d(_expand(mixed, place_bits), firsts)
+            for text, *lists in zip(b["text"], b["marked"], b["leaders"], b["firsts"], strict=True):
+                marked, leaders, firsts = map(_numbers, lists)
+                repeated = _expand(np.setdiff1d(marked, leaders), place_bits)
+                again = np.setdiff1d(_expand(leaders, place_bits), firsts)
                 whole = text.as_py() or b""
-                rows.append((len(whole), *_cut(whole, np.r_[_expand(repeated, place_bits), again])))
+                rows.append((len(whole), *_cut(whole, np.r_[repeated, again])))
             columns = zip(*rows, strict=True) if rows else [()] * 4
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string())
             yield pa.RecordBatch.from_arrays(
@@ -216,7 +228,7 @@ def cut_repeated_bytes(docs: DataFrame) -> DataFrame:
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"],
             )
 
-    return found.join(firsts, "number", "left").select("doc_id", "text", "repeated", "mixed", "firsts").mapInArrow(
+    return found.join(firsts, "number", "left").select("doc_id", "text", "marked", "leaders", "firsts").mapInArrow(
         cut, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, "
         "n_bytes long, n_removed long, n_spans long, kept_sha256 string",
     )
