@@ -124,7 +124,9 @@ def _suffixes(texts: DataFrame, place_bits: int) -> DataFrame:
                     here = places[(places >= start) & (places < start + BLOCK)] - start
                     if len(here):
                         grams, windows = window_hashes(data)
-                        parts.append((windows[here], grams[here + ANCHORS // 2], (number << place_bits) + start + here))
+                        # With half a second hash, 96 bits tell apart the suffixes of any corpus.
+                        middle = (grams[here + ANCHORS // 2] >> np.uint64(32)).astype(np.int64)
+                        parts.append((windows[here], middle, (number << place_bits) + start + here))
             yield _columns(parts, ["window", "middle", "suffix"])
 
     return texts.select("doc_id", "number", "text", "leaders").mapInArrow(emit, "window long, middle long, suffix long")
