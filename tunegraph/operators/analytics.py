@@ -9,6 +9,8 @@ collected to the driver.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,8 +74,8 @@ def _rank_iterations(
         ).first()
         state = new.drop("_prev")
         if change is None or change < tol:
-            break
-    return state.select("id", "rank")
+            return state.select("id", "rank")
+    raise RuntimeError(f"ranks still change by more than {tol} after {max_iter} rounds")
 
 
 def pagerank(
@@ -143,7 +145,7 @@ def _fingerprint(edges: DataFrame):
     return edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Component id (smallest member id) for every vertex; ``edges`` are undirected.
 
     Large-star and small-star rounds shrink every component to a star around
@@ -157,7 +159,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         .where(F.col("u") != F.col("v")).distinct()
     )
     before = _fingerprint(e)
-    for _ in range(max_rounds):
+    while True:
         e = cut_lineage(_small_star(_large_star(e)))
         after = _fingerprint(e)
         if after == before:
@@ -177,8 +179,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
 # ---------------------------------------------------------------------------
 
 
-def hops_from(vertices: DataFrame, links: DataFrame, seed: str, max_rounds: int = 10_000,
-              checkpoint_every: int = 4) -> DataFrame:
+def hops_from(vertices: DataFrame, links: DataFrame, seed: str, checkpoint_every: int = 4) -> DataFrame:
     """Least number of directed links from ``seed`` to each reachable vertex.
 
     Frontier expansion: each round joins the current frontier to the links
@@ -188,7 +189,7 @@ def hops_from(vertices: DataFrame, links: DataFrame, seed: str, max_rounds: int
     links = cut_lineage(links.select("src", "dst").distinct())
     reached = vertices.select("id").where(F.col("id") == F.lit(seed)).distinct().withColumn("hops", F.lit(0))
     frontier = reached
-    for depth in range(1, max_rounds + 1):
+    for depth in itertools.count(1):
         nxt = (
             frontier.join(links, frontier["id"] == links["src"]).select(F.col("dst").alias("id")).distinct()
             .join(reached.select("id"), "id", "left_anti")

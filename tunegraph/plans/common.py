@@ -42,35 +42,21 @@ def documents(raw: RawInputs) -> DataFrame:
     return current_documents(raw.annotations)
 
 
-#: Cleaned inputs already written to the shared folder, by (application, input origin, kind).
-_WRITTEN: dict[tuple, DataFrame] = {}
-
-
 def materialized(raw: RawInputs, kind: str, build) -> DataFrame:
-    """``build()`` written once to the shared folder and reused for equal inputs.
-
-    Within one Spark application, jobs over the same input files (same
-    lengths and modification times, same restriction) read the cleaned
-    table written by the first of them instead of cleaning again.
-    """
-    if raw.origin is None:
-        return cut_lineage(build())
-    spark = raw.track_records.sparkSession
-    key = (spark.sparkContext.applicationId, raw.origin, kind)
-    if key not in _WRITTEN:
-        _WRITTEN[key] = cut_lineage(build())
-    return _WRITTEN[key]
+    """``build()``, written to the shared folder when the job first needs it."""
+    if kind not in raw.written:
+        raw.written[kind] = cut_lineage(build())
+    return raw.written[kind]
 
 
 def staging(raw: RawInputs, song_key: str = "track_id", materialize: bool = False):
     """The thirteen staging tables of one delivery, built on first access.
 
     With ``materialize`` (for jobs that read many tables), kept tracks and
-    current documents are written once to the shared folder on first use
-    (and reused by later jobs over the same input files), so version
-    selection, quarantine rules and pair parsing run once instead of once
-    per table, and a lost executor resumes from the files.  Without it, a job reading one table keeps full column
-    pruning down to the Parquet scan.
+    current documents are written once to the shared folder on first use, so
+    version selection, quarantine rules and pair parsing run once instead of
+    once per table, and a lost executor resumes from the files.  Without it, a
+    job reading one table keeps full column pruning down to the Parquet scan.
     """
     if materialize:
         return staging_tables(
@@ -85,8 +71,7 @@ def bulk(raw: RawInputs) -> BulkLoad:
     """The bulk-profile load of one delivery.
 
     Each marked table (staged rows with their load status) is written once
-    to the shared folder when first needed and reused by later jobs over the
-    same input files; the graph, its rejects and its counts are filters and
+    to the shared folder when first needed; the graph, its rejects and its counts are filters and
     aggregates over those tables.
     """
     return bulk_load(

@@ -13,7 +13,7 @@ from tunegraph.session import new_work_path
 from tunegraph.sinks import csv as csv_sink
 from tunegraph.sinks.graph import save_graph
 from tunegraph.sinks.manifest import corpus_files, read_manifest, write_manifest
-from tunegraph.sinks.upsert import upsert_batches
+from tunegraph.sinks.upsert import content_id, upsert_batches
 from tunegraph.sources.csv import read_import_bundle, read_staging_csv
 from tunegraph.sources.graph import load_graph
 
@@ -74,17 +74,13 @@ def write_file_manifests(
 
 
 def upsert_latest_track_records(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Apply track_records in batches (by calendar month of file_mtime) to a current table.
+    """Bring the current table in ``table_dir`` up to date with all of track_records.
 
-    The batches come from the data itself; any split gives the same final
-    table.  Returns the final table's rows.
+    The batch is named by its content: a repeated call changes nothing, and
+    files that arrived since the last one are applied whatever their age.
     """
     raw = inputs(spark, data_dir).track_records
-    table_dir = table_dir or new_work_path(spark, "current-tracks")
-    month = F.date_format(F.col("file_mtime"), "yyyy-MM")
-    months = [r[0] for r in raw.select(month.alias("m")).distinct().orderBy(F.desc("m")).collect()]
-    batches = [(f"month-{m}", raw.where(month == F.lit(m))) for m in months]
-    current = upsert_batches(spark, batches, table_dir)
+    current = upsert_batches(spark, [(content_id(raw), raw)], table_dir or new_work_path(spark, "current-tracks"))
     return current.select(
         "path", "track_id", "song_id", "artist_id", "artist_name", "title", "year", "release", "file_mtime"
     )

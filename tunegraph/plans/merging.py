@@ -17,8 +17,7 @@ from tunegraph.sources.graph import load_graph
 def merge_graph(raw: RawInputs) -> PropertyGraph:
     """One delivery loaded into an empty graph under the merge profile.
 
-    Each table is written once to the shared folder when first needed and
-    reused by later jobs over the same input files.
+    Each table is written once to the shared folder when first needed.
     """
     return mg.merge_batch(
         staging(raw, song_key="song_id", materialize=True),

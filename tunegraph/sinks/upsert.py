@@ -56,6 +56,16 @@ def current_table(spark: SparkSession, table_dir: str, schema: T.StructType = TR
     return latest_versions(spark.read.schema(schema).parquet(*folders))
 
 
+def is_applied(spark: SparkSession, table_dir: str, batch_id: str) -> bool:
+    return any(r.batch_id == batch_id for r in _log(spark, table_dir))
+
+
+def content_id(batch: DataFrame) -> str:
+    """A name for a batch that changes with the file versions in it."""
+    n, mix = batch.agg(F.count("*"), F.coalesce(F.sum(F.xxhash64("path", "file_mtime").cast("decimal(38,0)")), F.lit(0))).first()
+    return f"{n}-versions-{mix}"
+
+
 def apply_batch(
     spark: SparkSession, table_dir: str, batch_id: str, batch: DataFrame,
     schema: T.StructType = TRACK_RECORDS_SCHEMA,

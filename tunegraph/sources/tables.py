@@ -8,7 +8,7 @@ because every later step is declarative.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,15 +34,14 @@ def read_mismatch_log(spark: SparkSession, data_dir: str) -> DataFrame:
 class RawInputs:
     """The three inputs of one delivery.
 
-    ``origin`` identifies inputs read from files: the folder, each file's
-    length and modification time, and any restriction applied since.  Equal
-    origins mean equal inputs, so results derived from them can be reused.
+    ``written`` holds the tables that the job has derived from them and written
+    so far.  It lives as long as the job: the next one reads its inputs anew.
     """
 
     track_records: DataFrame
     annotations: DataFrame
     mismatch_log: DataFrame
-    origin: tuple | None = None
+    written: dict[str, DataFrame] = field(default_factory=dict, compare=False)
 
     def where_mtime(self, condition) -> "RawInputs":
         """Restrict both file corpora by a condition on ``file_mtime``; the log stays whole."""
@@ -50,26 +49,12 @@ class RawInputs:
             self.track_records.where(condition),
             self.annotations.where(condition),
             self.mismatch_log,
-            None if self.origin is None else self.origin + (str(condition),),
         )
 
 
-def _file_versions(spark: SparkSession, data_dir: str) -> tuple:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    out = []
-    for name in ("track_records", "annotations", "mismatch_log"):
-        path = jvm.org.apache.hadoop.fs.Path(f"{data_dir}/{name}.parquet")
-        fs = path.getFileSystem(conf)
-        stats = fs.listStatus(path)
-        out.append((name, tuple(sorted((str(s.getPath()), s.getLen(), s.getModificationTime()) for s in stats))))
-    return tuple(out)
-
-
 def read_inputs(spark: SparkSession, data_dir: str) -> RawInputs:
     return RawInputs(
         read_track_records(spark, data_dir),
         read_annotation_rows(spark, data_dir),
         read_mismatch_log(spark, data_dir),
-        (data_dir, _file_versions(spark, data_dir)),
     )
