@@ -5,6 +5,7 @@ import os
 from collections import Counter
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 import regex
 from tokenizers import Tokenizer, models, pre_tokenizers
@@ -105,6 +106,13 @@ def test_quality_counts_and_repeats(docs, spark):
     assert kept == {1: (True, 0), 2: (False, 120), 3: (True, 12)}
 
 
+def test_no_group_of_texts_is_empty():
+    long_text = "word " * 2 * quality.GROUP_WORDS
+    for texts in ([], ["a"], ["a", long_text], [long_text, "a"]):
+        groups = [texts[part] for part in quality._groups(pa.array(texts, pa.string()))]
+        assert all(groups) and sum(groups, []) == texts
+
+
 def _without_repeats(texts):
     seen, found = set(), {}
     for i, text in enumerate(texts):

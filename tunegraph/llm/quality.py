@@ -140,7 +140,8 @@ def _groups(texts: pa.Array) -> Iterator[slice]:
         if size >= GROUP_WORDS:
             yield slice(start, i + 1)
             start, size = i + 1, 0
-    yield slice(start, len(texts))
+    if start < len(texts):
+        yield slice(start, len(texts))
 
 
 def judge_texts(docs: DataFrame, key: str = "doc_id") -> DataFrame:
