@@ -35,39 +35,55 @@ PREFIXES = (4, 5, 6)
 #: Labelled documents used for fitting, at most, half of them toxic if there are as many.
 MAX_FIT_ROWS = 8_000
 REJECT_FROM = 0.7
+#: Each worker remembers the hashes of so many strings, up to this length.
+MOST_REMEMBERED, LONGEST_REMEMBERED = 300_000, 40
 WORD = regex.compile(r"[\p{L}\p{M}\p{N}']+")
 SENTENCE_END = regex.compile(r"(?<=[.!?])\s+|\n+")
 
 
-def features(words: set[str]) -> np.ndarray:
-    """Hashed words and their beginnings, each once."""
-    parts = {f"{w} " for w in words}
-    parts.update(w[:n] for w in words for n in PREFIXES if len(w) >= n)
-    hashed = {zlib.crc32(p.encode("utf-8", "replace")) >> (32 - BITS) for p in parts}
-    return np.fromiter(hashed, np.int32, len(hashed))
+class Hashes(dict):
+    """Hashed words, and beginnings of words, of strings without blanks; short ones are remembered."""
+
+    def __missing__(self, token: str) -> tuple[int, ...]:
+        # Most strings are one word; the pattern is only needed for the others.
+        parts = []
+        for w in (token,) if token.isalnum() else WORD.findall(token):
+            parts += [w + " ", *[w[:n] for n in PREFIXES if len(w) >= n]]
+        found = tuple([zlib.crc32(p.encode("utf-8", "replace")) >> (32 - BITS) for p in parts])
+        if len(token) <= LONGEST_REMEMBERED:
+            if len(self) >= MOST_REMEMBERED:
+                self.clear()
+            self[token] = found
+        return found
+
 
+HASHES = Hashes()
 
-def words_of(text: str | None) -> set[str]:
-    return set(WORD.findall((text or "").lower()))
+
+def features(text: str | None) -> np.ndarray:
+    """Hashed words of a text and their beginnings, each once."""
+    # No word spans a blank, so each different string between blanks is looked at once.
+    hashed = set().union(*map(HASHES.__getitem__, set((text or "").lower().split())))
+    return np.fromiter(hashed, np.int32, len(hashed))
 
 
 def twin(text: str | None) -> str | None:
     """The sentences that name a group, with every such term swapped; None if there are none."""
-    swapped = []
+    twins = []
     for sentence in SENTENCE_END.split((text or "").lower()):
         words = WORD.findall(sentence)
         if any(w in OTHERS for w in words):
-            swapped.append(" ".join(OTHERS[w][len(words) % len(OTHERS[w])] if w in OTHERS else w for w in words))
-    return "\n".join(swapped) or None
+            twins.append(" ".join(OTHERS[w][len(words) % len(OTHERS[w])] if w in OTHERS else w for w in words))
+    return "\n".join(twins) or None
 
 
-def swapped_words(text: str | None) -> set[str] | None:
-    """Words of the text when each sentence that names a group gives way to its twin."""
+def swapped(text: str | None) -> str | None:
+    """The text when each sentence that names a group gives way to its twin."""
     other = twin(text)
     if other is None:
         return None
     rest = [s for s in SENTENCE_END.split((text or "").lower()) if not any(w in OTHERS for w in WORD.findall(s))]
-    return words_of("\n".join([*rest, other]))
+    return "\n".join([*rest, other])
 
 
 class Rows:
@@ -128,10 +144,10 @@ def fit_on(labelled: DataFrame, max_rows: int = MAX_FIT_ROWS) -> tuple[np.ndarra
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             texts = b["text"].to_pylist()
-            swapped = [swapped_words(t) for t in texts]
+            twins = [swapped(t) for t in texts]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([features(words_of(t)).tobytes() for t in texts], pa.binary()),
-                 pa.array([None if s is None else features(s).tobytes() for s in swapped], pa.binary()), b["toxic"]],
+                [pa.array([features(t).tobytes() for t in texts], pa.binary()),
+                 pa.array([None if t is None else features(t).tobytes() for t in twins], pa.binary()), b["toxic"]],
                 ["own", "twin", "toxic"],
             )
 
@@ -153,7 +169,7 @@ def toxicity(text: Column, model: tuple[np.ndarray, float], spark: SparkSession)
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         weights, bias = shared.value
-        logits = np.array([weights[features(words_of(t.as_py()))].sum(dtype=float) + bias for t in texts])
+        logits = np.array([weights[features(t.as_py())].sum(dtype=float) + bias for t in texts])
         return pa.array(1 / (1 + np.exp(-np.clip(logits, -500, 500))), pa.float64())
 
     return score(text)
