@@ -114,15 +114,15 @@ def test_bulk_import_job_writes_graph_and_rejects(spark, scratch):
 
     from tunegraph.plans.loading import run_bulk_import
     from tunegraph.sinks.graph import TargetExists
-    from tunegraph.sources.graph import load_graph
+    from tunegraph.sources.graph import load_graph, load_rejects
 
     st = staging_tables(_tracks(spark), _docs(spark))
-    counts = {r.table_name: r.loaded for r in run_bulk_import(st, scratch).collect()}
+    counts = {r.table_name: r.loaded for r in run_bulk_import(spark, st, scratch).collect()}
     back = load_graph(spark, scratch)
     assert {name: df.count() for name, df in back.tables().items()} == counts
-    rejects = spark.read.parquet(f"{scratch}/_rejects")
+    rejects = load_rejects(spark, scratch)
     assert rejects.where("table_name = 'rel_song_year' AND reason = 'missing_target'").count() == 1
     with _pytest.raises(TargetExists):
-        run_bulk_import(st, scratch)
+        run_bulk_import(spark, st, scratch)
     with _pytest.raises(loading.TooManyRejects):
-        run_bulk_import(st, f"{scratch}-strict", tolerance=0)
+        run_bulk_import(spark, st, f"{scratch}-strict", tolerance=0)

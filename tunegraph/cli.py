@@ -1,12 +1,16 @@
-"""Command-line entry of the extraction job.
+"""Command-line entry of the extraction and import jobs.
 
     python -m tunegraph.cli extract BASE TRACKS_MANIFEST DOCUMENTS_MANIFEST MISMATCH_LOG OUT PARALLELISM
+    python -m tunegraph.cli import STAGING GRAPH [--tolerance N]
 
 BASE is the folder the manifest paths are relative to; the manifests list
 one file per line (``write_file_manifests`` produces them); MISMATCH_LOG is
 the text error log.  OUT receives the thirteen staging folders and the
 quarantine lists of track files and documents; it must not exist yet, so a
 rerun writes a new folder and never replaces earlier output.
+
+``import`` loads such staging folders into a new graph at GRAPH, which the
+graph queries take as ``graph_dir``; it fails when more than N rows are rejected.
 """
 
 from __future__ import annotations
@@ -17,12 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunegraph.operators.cleaning import quarantine_documents, quarantine_tracks
+from tunegraph.operators.loading import DEFAULT_TOLERANCE
 from tunegraph.plans.common import staging
 from tunegraph.plans.extraction import staging_counts
+from tunegraph.plans.loading import run_bulk_import
 from tunegraph.session import cut_lineage
 from tunegraph.sinks.manifest import read_manifest
 from tunegraph.sinks.staging import write_staging
 from tunegraph.sources import RawInputs
+from tunegraph.sources.csv import read_staging
 from tunegraph.sources.files import decode_hdf5, read_annotation_files, read_track_files
 
 
@@ -59,8 +66,17 @@ def main(argv: list[str] | None = None) -> None:
     for name in ("base", "tracks_manifest", "documents_manifest", "mismatch_log", "out_dir"):
         ex.add_argument(name)
     ex.add_argument("parallelism", type=int)
+    im = sub.add_parser("import", help="staging tables to a saved graph")
+    im.add_argument("staging_dir")
+    im.add_argument("graph_dir")
+    im.add_argument("--tolerance", type=int, default=DEFAULT_TOLERANCE)
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName("tunegraph-extract").getOrCreate()
+    spark = SparkSession.builder.appName(f"tunegraph-{args.command}").getOrCreate()
+    if args.command == "import":
+        staged = read_staging(spark, args.staging_dir)
+        for row in run_bulk_import(spark, staged, args.graph_dir, args.tolerance).collect():
+            print(f"{row.table_name}\t{row.loaded}\t{row.rejected}")
+        return
     counts = extract(spark, args.base, args.tracks_manifest, args.documents_manifest, args.mismatch_log,
                      args.out_dir, args.parallelism)
     for row in counts.collect():

@@ -9,6 +9,7 @@ node scan, so a path search starts from the few matching nodes).
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 
@@ -16,7 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunegraph.frames import union_all
-from tunegraph.schema import EDGE_TABLES, EDGES_BY_NAME, NODE_TABLES, NODES_BY_LABEL
+from tunegraph.functions import fold_case
+from tunegraph.schema import EDGE_TABLES, EDGES_BY_NAME, NODE_TABLES
+
+#: Node key per label under the bulk profile (songs are keyed by track id).
+BULK_KEYS = {t.label: t.graph_key for t in NODE_TABLES}
 
 
 class LazyTables(Mapping):
@@ -44,10 +49,16 @@ class LazyTables(Mapping):
 
 @dataclass
 class PropertyGraph:
-    """Nodes by label and edges by edge-table name."""
+    """Nodes by label and edges by edge-table name.
+
+    ``keys`` names the node column that edge ends refer to, per label;
+    ``lower_case`` says that names, titles, albums and tags are stored so.
+    """
 
     nodes: Mapping[str, DataFrame] = field(default_factory=dict)
     edges: Mapping[str, DataFrame] = field(default_factory=dict)
+    keys: Mapping[str, str] = field(default_factory=lambda: dict(BULK_KEYS))
+    lower_case: bool = False
 
     def node(self, label: str) -> DataFrame:
         return self.nodes[label]
@@ -55,6 +66,11 @@ class PropertyGraph:
     def edge(self, name: str) -> DataFrame:
         return self.edges[name]
 
+    def text(self, value: Column | str | None) -> Column:
+        """A text to compare with stored ones, in the case they are stored in."""
+        c = value if isinstance(value, Column) else F.lit(value)
+        return fold_case(c) if self.lower_case else c
+
     def tables(self) -> dict[str, DataFrame]:
         """All tables under their staging names, nodes first."""
         out = {n.name: self.nodes[n.label] for n in NODE_TABLES}
@@ -72,6 +88,10 @@ def key_as_text(c: Column) -> Column:
 # ---------------------------------------------------------------------------
 
 
+#: Column that tells equal parallel edges apart while a path is matched.
+COPY = "_copy"
+
+
 @dataclass(frozen=True)
 class Hop:
     """One step of a path: follow ``edge`` ``out`` of or ``into`` the current node."""
@@ -86,6 +106,12 @@ def _prefixed(df: DataFrame, prefix: str) -> DataFrame:
     return df.select(*[F.col(c).alias(f"{prefix}_{c}") for c in df.columns])
 
 
+def _with_copy_number(edges: DataFrame) -> DataFrame:
+    """Number the copies of equal edges from 1; copies are counted before the shuffle, so none gets hot."""
+    counted = edges.groupBy(*edges.columns).agg(F.count("*").alias("_copies"))
+    return counted.select(*edges.columns, F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias(COPY))
+
+
 def find_nodes(g: PropertyGraph, label: str, ignore_case: bool = False, **equals) -> DataFrame:
     """Label scan with ANDed property equality, exact or after lower-casing both sides."""
     df = g.node(label)
@@ -112,8 +138,7 @@ def match_path(
     Columns are ``<variable>_<property>`` for nodes and named edges.  A
     variable that occurs again closes a cycle (an equality, not a new join
     side).  With ``unique_edges`` one match never uses the same edge twice
-    (nodes may repeat); edges are identified by all their columns, which is
-    exact for tables whose rows are distinct.
+    (nodes may repeat); parallel edges with equal values are different edges.
 
     ``properties`` names the variables whose node properties the caller
     reads; other variables get only their key column, taken from the edge.
@@ -124,6 +149,7 @@ def match_path(
     labels = {start: start_label}
     rows = _prefixed(start_nodes if start_nodes is not None else g.node(start_label), start)
     current = start
+    steps = Counter(hop.edge for hop in hops)
     used: dict[str, list[list[str]]] = {}
     for i, hop in enumerate(hops):
         table = EDGES_BY_NAME[hop.edge]
@@ -133,31 +159,33 @@ def match_path(
         if labels[current] != near_label:
             raise ValueError(f"{hop.edge} does not touch {labels[current]} on its {near} side")
         eprefix = hop.name or f"_e{i}"
-        edges = _prefixed(g.edge(hop.edge), eprefix)
-        near_key = f"{current}_{NODES_BY_LABEL[near_label].graph_key}"
+        told_apart = unique_edges and steps[hop.edge] > 1
+        edges = g.edge(hop.edge)
+        edges = _prefixed(_with_copy_number(edges) if told_apart else edges, eprefix)
+        near_key = f"{current}_{g.keys[near_label]}"
         rows = rows.join(edges, F.col(near_key) == F.col(f"{eprefix}_{near}"))
         if hop.to in labels:
             if labels[hop.to] != far_label:
                 raise ValueError(f"variable {hop.to} is bound to {labels[hop.to]}, not {far_label}")
-            far_key = f"{hop.to}_{NODES_BY_LABEL[far_label].graph_key}"
+            far_key = f"{hop.to}_{g.keys[far_label]}"
             rows = rows.where(F.col(far_key) == F.col(f"{eprefix}_{far}"))
         else:
             labels[hop.to] = far_label
-            far_key = f"{hop.to}_{NODES_BY_LABEL[far_label].graph_key}"
+            far_key = f"{hop.to}_{g.keys[far_label]}"
             if properties is None or hop.to in properties:
                 far_nodes = _prefixed(g.node(far_label), hop.to)
                 rows = rows.join(far_nodes, F.col(far_key) == F.col(f"{eprefix}_{far}"))
             else:
                 rows = rows.withColumn(far_key, F.col(f"{eprefix}_{far}"))
-        if unique_edges:
-            cols = [f"{eprefix}_{c}" for c in table.columns]
+        if told_apart:
+            cols = [f"{eprefix}_{c}" for c in [*table.columns, COPY]]
             for other in used.get(hop.edge, []):
                 rows = rows.where(~F.struct(*cols).eqNullSafe(F.struct(*other)))
             used.setdefault(hop.edge, []).append(cols)
         current = hop.to
     if where is not None:
         rows = rows.where(where)
-    return rows.drop(*[c for c in rows.columns if c.startswith("_e")])
+    return rows.drop(*[c for c in rows.columns if c.startswith("_e") or c.endswith(COPY)])
 
 
 def edge_triplets(g: PropertyGraph) -> DataFrame:

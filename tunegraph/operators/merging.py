@@ -116,7 +116,11 @@ def merge_edges_of(staging, nodes, keep=None) -> LazyTables:
 def merge_batch(staging, keep=None) -> PropertyGraph:
     """One batch as a merge-profile graph (the result of loading it into an empty graph)."""
     nodes = merge_nodes_of(staging, keep)
-    return PropertyGraph(nodes, merge_edges_of(staging, nodes, keep))
+    return merge_profile(nodes, merge_edges_of(staging, nodes, keep))
+
+
+def merge_profile(nodes, edges) -> PropertyGraph:
+    return PropertyGraph(nodes, edges, keys=MERGE_KEYS, lower_case=True)
 
 
 def merge_into(existing: PropertyGraph | None, incoming: PropertyGraph) -> PropertyGraph:
@@ -127,15 +131,35 @@ def merge_into(existing: PropertyGraph | None, incoming: PropertyGraph) -> Prope
     """
     if existing is None:
         return incoming
-    merged = PropertyGraph()
-    for t in NODE_TABLES:
-        key = MERGE_KEYS[t.label]
-        old, new = existing.node(t.label), incoming.node(t.label)
-        merged.nodes[t.label] = old.unionByName(new.join(old.select(key), key, "left_anti"))
-    for t in EDGE_TABLES:
-        old, new = existing.edge(t.name), incoming.edge(t.name)
-        merged.edges[t.name] = old.unionByName(new.join(old.select("src", "dst"), ["src", "dst"], "left_anti"))
-    return merged
+    return merge_profile(
+        {t.label: insert_new(existing.node(t.label), incoming.node(t.label), [MERGE_KEYS[t.label]]) for t in NODE_TABLES},
+        {t.name: insert_new(existing.edge(t.name), incoming.edge(t.name), ["src", "dst"]) for t in EDGE_TABLES},
+    )
+
+
+def insert_new(stored: DataFrame, incoming: DataFrame, key: list[str]) -> DataFrame:
+    """The stored rows, and those incoming ones whose key isn't stored."""
+    return stored.unionByName(incoming.join(stored.select(*key), key, "left_anti"))
+
+
+def add_new_files(stored: PropertyGraph, staging, keep=None) -> PropertyGraph:
+    """Add a delivery of new files; its edges look for their ends among stored and new nodes.
+
+    Unlike ``merge_into``, which takes a delivery that repeats all earlier
+    files, this links a new song to a stored one.  A song's tracks are found
+    by the ``trackid`` that the graph holds.  ``keep(name, df)``, when given,
+    is applied once to each merged node table.
+    """
+    keep = keep or (lambda name, df: df)
+    incoming = merge_nodes_of(staging)
+    nodes = LazyTables({
+        t.label: lambda t=t: keep(t.name, insert_new(stored.node(t.label), incoming[t.label], [MERGE_KEYS[t.label]]))
+        for t in NODE_TABLES
+    })
+    edges = merge_edges_of(staging, nodes)
+    return merge_profile(nodes, LazyTables({
+        t.name: lambda t=t: insert_new(stored.edge(t.name), edges[t.name], ["src", "dst"]) for t in EDGE_TABLES
+    }))
 
 
 def table_counts(g: PropertyGraph) -> DataFrame:

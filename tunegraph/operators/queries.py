@@ -21,20 +21,16 @@ from tunegraph.schema import EDGE_TABLES, NODE_TABLES
 
 
 
-def _as_col(value) -> Column:
-    return value if isinstance(value, Column) else F.lit(value)
-
-
 def artist_name_of(g: PropertyGraph, artist_id: str) -> Column:
     """The loaded name of one artist id, as a scalar subquery (NULL when absent)."""
     return g.node("ARTIST").where(F.col("id") == F.lit(artist_id)).select("name").scalar()
 
 
-def _path_rows(rows: DataFrame) -> DataFrame:
+def _path_rows(g: PropertyGraph, rows: DataFrame) -> DataFrame:
     return rows.select(
         F.col("a_id").alias("artist_id"),
         F.col("a_name").alias("artist_name"),
-        F.col("s_trackid").alias("track_id"),
+        F.col(f"s_{g.keys['SONG']}").alias("track_id"),
         F.col("s_title").alias("song_title"),
         F.col("b_name").alias("album_name"),
     )
@@ -46,24 +42,24 @@ def artist_album_triangles(g: PropertyGraph, artist_name) -> DataFrame:
         g, "a", "ARTIST",
         [Hop("rel_performs", "s"), Hop("rel_song_in_album", "b"),
          Hop("rel_artist_has_album", "a", direction="in")],
-        where=F.col("a_name") == _as_col(artist_name),
+        where=F.col("a_name") == g.text(artist_name),
         properties={"a", "s"},
     )
-    return _path_rows(rows)
+    return _path_rows(g, rows)
 
 
 def artist_songs_albums(g: PropertyGraph, artist_name) -> DataFrame:
     """Every artist -> song -> album path for an exact artist name."""
     rows = match_path(
         g, "a", "ARTIST", [Hop("rel_performs", "s"), Hop("rel_song_in_album", "b")],
-        where=F.col("a_name") == _as_col(artist_name),
+        where=F.col("a_name") == g.text(artist_name),
         properties={"a", "s"},
     )
-    return _path_rows(rows)
+    return _path_rows(g, rows)
 
 
 def artist_album_tracks(g: PropertyGraph, artist_name, album_name) -> DataFrame:
-    return artist_songs_albums(g, artist_name).where(F.col("album_name") == _as_col(album_name))
+    return artist_songs_albums(g, artist_name).where(F.col("album_name") == g.text(album_name))
 
 
 def artist_albums(g: PropertyGraph, artist_name) -> DataFrame:
@@ -101,7 +97,7 @@ def songs_albums_per_artist(g: PropertyGraph) -> DataFrame:
     return (
         rows.groupBy(F.col("a_name").alias("artist_name"))
         .agg(
-            F.count_distinct("s_trackid").alias("count_songs"),
+            F.count_distinct(f"s_{g.keys['SONG']}").alias("count_songs"),
             F.count_distinct("b_name").alias("count_albums"),
         )
         .orderBy(F.desc("count_songs"), F.asc_nulls_first("artist_name"))
@@ -112,12 +108,12 @@ def songs_by_title(g: PropertyGraph, title) -> DataFrame:
     """Artist/song pairs whose song title equals ``title`` ignoring case (no trimming)."""
     rows = match_path(
         g, "a", "ARTIST", [Hop("rel_performs", "s")],
-        where=F.lower(F.col("s_title")) == F.lower(_as_col(title)),
+        where=F.lower(F.col("s_title")) == F.lower(g.text(title)),
     )
     return rows.select(
         F.col("a_id").alias("artist_id"),
         F.col("a_name").alias("artist_name"),
-        F.col("s_trackid").alias("track_id"),
+        F.col(f"s_{g.keys['SONG']}").alias("track_id"),
         F.col("s_songid").alias("song_id"),
         F.col("s_title").alias("title"),
     )
@@ -129,14 +125,14 @@ def similar_songs_with_artists(g: PropertyGraph, title) -> DataFrame:
         g, "a1", "ARTIST",
         [Hop("rel_performs", "s"), Hop("rel_similar_songs", "s2", name="r"),
          Hop("rel_performs", "a2", direction="in")],
-        where=F.col("s_title") == _as_col(title),
+        where=F.col("s_title") == g.text(title),
         unique_edges=True,
         properties={"a1", "s"},
     )
     return rows.select(
         F.col("a1_id").alias("artist_id"),
-        F.col("s_trackid").alias("track_id"),
-        F.col("s2_trackid").alias("similar_track_id"),
+        F.col(f"s_{g.keys['SONG']}").alias("track_id"),
+        F.col(f"s2_{g.keys['SONG']}").alias("similar_track_id"),
         F.col("a2_id").alias("similar_artist_id"),
         F.col("r_weight").alias("weight"),
     )
@@ -176,7 +172,7 @@ def graph_summary(g: PropertyGraph) -> DataFrame:
 
 def find_artists_by_name(g: PropertyGraph, name, ignore_case: bool = True) -> DataFrame:
     artists = g.node("ARTIST")
-    value = _as_col(name)
+    value = g.text(name)
     cond = F.lower(F.col("name")) == F.lower(value) if ignore_case else F.col("name") == value
     return artists.where(cond).select("id", "idmb", "id7d", "name")
 
@@ -210,7 +206,7 @@ def node_degrees(g: PropertyGraph) -> DataFrame:
     degrees = union_all(degree_rows).groupBy("label", "node_key").agg(
         F.sum("o").alias("out_degree"), F.sum("i").alias("in_degree"))
     nodes = union_all([
-        g.node(t.label).select(F.lit(t.label).alias("label"), key_as_text(F.col(t.graph_key)).alias("node_key"))
+        g.node(t.label).select(F.lit(t.label).alias("label"), key_as_text(F.col(g.keys[t.label])).alias("node_key"))
         for t in NODE_TABLES
     ])
     return nodes.join(degrees, ["label", "node_key"], "left").select(
@@ -240,12 +236,12 @@ def title_variants(g: PropertyGraph) -> DataFrame:
     rows = match_path(g, "a", "ARTIST", [Hop("rel_performs", "s")],
                       where=F.col("s_title").isNotNull())
     return (
-        rows.select(F.lower("s_title").alias("title_key"), "s_title", "a_id", "s_trackid")
+        rows.select(F.lower("s_title").alias("title_key"), "s_title", "a_id", f"s_{g.keys['SONG']}")
         .groupBy("title_key")
         .agg(
             F.sort_array(F.collect_set("s_title")).alias("spellings"),
             F.count_distinct("a_id").alias("artist_count"),
-            F.count_distinct("s_trackid").alias("song_count"),
+            F.count_distinct(f"s_{g.keys['SONG']}").alias("song_count"),
         )
         .where("artist_count >= 2")
     )
@@ -322,7 +318,7 @@ def similar_songs_two_hops(g: PropertyGraph, track_id) -> DataFrame:
     before the join, so a hub middle song contributes one row per target.
     """
     e = g.edge("rel_similar_songs").select("src", "dst")
-    first = e.where(F.col("src") == _as_col(track_id)).groupBy(F.col("dst").alias("m")).agg(
+    first = e.where(F.col("src") == g.text(track_id)).groupBy(F.col("dst").alias("m")).agg(
         F.count("*").alias("p1"))
     second = (
         e.join(first.select(F.col("m").alias("src")), "src", "left_semi")
@@ -330,10 +326,10 @@ def similar_songs_two_hops(g: PropertyGraph, track_id) -> DataFrame:
     )
     return (
         first.join(second, "m")
-        .where(F.col("t") != _as_col(track_id))
+        .where(F.col("t") != g.text(track_id))
         .groupBy("t")
         .agg(F.sum(F.col("p1") * F.col("p2")).alias("paths"))
-        .select(_as_col(track_id).alias("track_id"), F.col("t").alias("reached_track_id"), "paths")
+        .select(g.text(track_id).alias("track_id"), F.col("t").alias("reached_track_id"), "paths")
     )
 
 
@@ -344,15 +340,15 @@ def songs_sharing_tags(g: PropertyGraph, track_id, min_shared: int) -> DataFrame
     songs that share a tag are de-duplicated and counted.
     """
     edges = g.edge("rel_song_has_tag").select("src", "dst")
-    mine = edges.where(F.col("src") == _as_col(track_id)).select(F.col("dst").alias("tag")).distinct()
+    mine = edges.where(F.col("src") == g.text(track_id)).select(F.col("dst").alias("tag")).distinct()
     return (
-        edges.where(F.col("src") != _as_col(track_id))
+        edges.where(F.col("src") != g.text(track_id))
         .join(mine.select(F.col("tag").alias("dst")), "dst", "left_semi")
         .distinct()
         .groupBy(F.col("src").alias("other_track_id"))
         .agg(F.count("*").alias("shared_tags"))
         .where(F.col("shared_tags") >= F.lit(min_shared))
-        .select(_as_col(track_id).alias("track_id"), "other_track_id", "shared_tags")
+        .select(g.text(track_id).alias("track_id"), "other_track_id", "shared_tags")
     )
 
 

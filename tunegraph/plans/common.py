@@ -34,6 +34,11 @@ def early_delivery(raw: RawInputs) -> RawInputs:
     return raw.where_mtime(F.col("file_mtime") < F.lit(DELIVERY_CUTOFF))
 
 
+def late_delivery(raw: RawInputs) -> RawInputs:
+    """Only the files written since the delivery cut-off; the mismatch log stays whole."""
+    return raw.where_mtime(F.col("file_mtime") >= F.lit(DELIVERY_CUTOFF))
+
+
 def kept(raw: RawInputs) -> DataFrame:
     return kept_tracks(raw.track_records, raw.mismatch_log)
 

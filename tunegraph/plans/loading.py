@@ -2,35 +2,52 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunegraph.operators import loading
 from tunegraph.operators.queries import graph_summary
 from tunegraph.plans.common import bulk, inputs, staging
-from tunegraph.sinks.graph import save_graph, write_rejects
+from tunegraph.session import cut_lineage, new_work_path
+from tunegraph.sinks.graph import refuse_existing, save_graph
+from tunegraph.sinks.staging import write_staging
+from tunegraph.sources.graph import load_graph
 
 
-def bulk_graph_import(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loaded and rejected row counts per table of the bulk load."""
-    return bulk(inputs(spark, data_dir)).counts()
+def store_bulk_load(
+    spark: SparkSession, load: loading.BulkLoad, graph_dir: str, tolerance: int = loading.DEFAULT_TOLERANCE
+) -> DataFrame:
+    """Write a bulk load to a new graph folder, its rejects with it; returns the counts per table.
 
+    Refuses a folder that holds a graph; fails before writing when the
+    rejects exceed ``tolerance``.
+    """
+    refuse_existing(spark, graph_dir)
+    counts = cut_lineage(load.counts())
+    loading.check_tolerance(counts.agg(F.sum("rejected")).first()[0] or 0, tolerance)
+    save_graph(load.graph, graph_dir, load.rejects())
+    return counts
 
-def run_bulk_import(
-    staged: dict[str, DataFrame], graph_dir: str, tolerance: int = loading.DEFAULT_TOLERANCE
+
+def bulk_graph_import(
+    spark: SparkSession, data_dir: str, graph_dir: str | None = None, tolerance: int = loading.DEFAULT_TOLERANCE
 ) -> DataFrame:
-    """Load staging tables into a new graph folder, with rejects beside it.
+    """Build the bulk graph and save it to ``graph_dir``; loaded and rejected rows per table.
 
-    Refuses an existing ``graph_dir``; fails without writing the graph when
-    the rejects exceed ``tolerance``.  Returns the per-table counts.
+    Without ``graph_dir`` it goes to a new folder under the shared one.
     """
-    load = loading.bulk_load(staged)
-    counts = load.counts().cache()
-    total = counts.agg(F.sum("rejected")).first()[0] or 0
-    loading.check_tolerance(total, tolerance)
-    save_graph(load.graph, graph_dir)
-    write_rejects(load.rejects(), f"{graph_dir}/_rejects")
-    return counts
+    target = graph_dir or new_work_path(spark, "graph")
+    return store_bulk_load(spark, bulk(inputs(spark, data_dir)), target, tolerance)
+
+
+def run_bulk_import(
+    spark: SparkSession, staged: Mapping[str, DataFrame], graph_dir: str, tolerance: int = loading.DEFAULT_TOLERANCE
+) -> DataFrame:
+    """Load staging tables into a new graph folder; see ``store_bulk_load``."""
+    load = loading.bulk_load(staged, keep=lambda name, df: cut_lineage(df))
+    return store_bulk_load(spark, load, graph_dir, tolerance)
 
 
 def dedupe_artist_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +88,16 @@ def import_report(
     return loading.fail_above_tolerance(report, tolerance)
 
 
-def build_graph_and_summarize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw inputs to the bulk graph, summarised as node counts and edge counts."""
-    return graph_summary(bulk(inputs(spark, data_dir)).graph)
+def build_graph_and_summarize(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, tolerance: int = loading.DEFAULT_TOLERANCE
+) -> DataFrame:
+    """Raw inputs to staging tables and the bulk graph, both saved, summarised as node and edge counts.
+
+    They go to ``staging`` and ``graph`` under ``out_dir``, by default a new
+    folder under the shared one.
+    """
+    out_dir = out_dir or new_work_path(spark, "build")
+    raw = inputs(spark, data_dir)
+    write_staging(staging(raw, materialize=True), f"{out_dir}/staging")
+    store_bulk_load(spark, bulk(raw), f"{out_dir}/graph", tolerance)
+    return graph_summary(load_graph(spark, f"{out_dir}/graph"))

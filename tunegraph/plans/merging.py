@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tunegraph.operators import merging as mg
 from tunegraph.operators.graph import PropertyGraph
-from tunegraph.plans.common import bulk, early_delivery, inputs, materialized, staging
+from tunegraph.plans.common import bulk, early_delivery, inputs, late_delivery, materialized, staging
 from tunegraph.session import new_work_path
 from tunegraph.sinks.graph import save_graph
 from tunegraph.sources import RawInputs
@@ -25,9 +25,13 @@ def merge_graph(raw: RawInputs) -> PropertyGraph:
     )
 
 
-def merge_import_graph(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts per table of the merge-profile graph of all inputs."""
-    return mg.table_counts(merge_graph(inputs(spark, data_dir)))
+def merge_import_graph(spark: SparkSession, data_dir: str, graph_dir: str | None = None) -> DataFrame:
+    """Save the merge-profile graph of all inputs to ``graph_dir`` and count its tables.
+
+    Without ``graph_dir`` it goes to a new folder under the shared one.
+    """
+    target = graph_dir or new_work_path(spark, "merge")
+    return mg.table_counts(run_merge(spark, inputs(spark, data_dir), None, target))
 
 
 def run_merge(spark: SparkSession, raw: RawInputs, base_dir: str | None, out_dir: str) -> PropertyGraph:
@@ -41,6 +45,31 @@ def run_merge(spark: SparkSession, raw: RawInputs, base_dir: str | None, out_dir
     return load_graph(spark, out_dir)
 
 
+def add_delivery(spark: SparkSession, raw: RawInputs, base_dir: str, out_dir: str) -> PropertyGraph:
+    """Add a delivery that holds only new files to the snapshot at ``base_dir``, as ``out_dir``."""
+    merged = mg.add_new_files(
+        load_graph(spark, base_dir),
+        staging(raw, song_key="song_id", materialize=True),
+        keep=lambda name, df: materialized(raw, f"merged:{base_dir}:{name}", lambda: df),
+    )
+    save_graph(merged, out_dir)
+    return load_graph(spark, out_dir)
+
+
+def merge_new_files_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per table before and after the later files are added to the graph of the earlier ones.
+
+    The later delivery doesn't repeat the earlier files, so its edges may end
+    at nodes that only the stored graph has.
+    """
+    raw = inputs(spark, data_dir)
+    first, second = new_work_path(spark, "merge-a"), new_work_path(spark, "merge-b")
+    before = mg.table_counts(run_merge(spark, early_delivery(raw), None, first))
+    after = mg.table_counts(add_delivery(spark, late_delivery(raw), first, second))
+    return before.withColumnRenamed("row_count", "rows_before").join(
+        after.withColumnRenamed("row_count", "rows_after"), "table_name")
+
+
 def merge_graph_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Early delivery merged into an empty graph, then all files merged on top.
 

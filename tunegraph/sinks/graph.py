@@ -2,33 +2,45 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tunegraph.operators.graph import PropertyGraph
 from tunegraph.schema import EDGE_TABLES, NODE_TABLES
 from tunegraph.sinks import fs
 
+#: Written last: names the folder of the tables and how the graph is keyed.
+DESCRIPTION = "graph.json"
+
 
 class TargetExists(FileExistsError):
-    """Raised when a graph would be written over an existing folder."""
+    """Raised when a graph would be written over an existing one."""
+
+
+def refuse_existing(spark: SparkSession, graph_dir: str) -> None:
+    if fs.exists(spark, f"{graph_dir}/{DESCRIPTION}"):
+        raise TargetExists(graph_dir)
 
 
-def save_graph(g: PropertyGraph, graph_dir: str, overwrite: bool = False) -> None:
-    """Write every table of ``g`` under ``graph_dir/<staging name>``.
+def save_graph(g: PropertyGraph, graph_dir: str, rejects: DataFrame | None = None) -> None:
+    """Write every table of ``g``, and the rejected rows if given, under ``graph_dir``.
 
-    Refuses an existing ``graph_dir`` unless ``overwrite``.  Rows are sorted
-    by key within each file so Parquet min/max statistics prune key lookups.
+    Refuses a folder that holds a graph.  The tables go to a new subfolder and
+    count only once the description is there, so after a stop midway the same
+    call can be made again.  Rows are sorted by key within each file so
+    Parquet min/max statistics prune key lookups.
     """
-    spark = next(iter(g.nodes.values())).sparkSession
-    if fs.exists(spark, graph_dir) and not overwrite:
-        raise TargetExists(graph_dir)
-    mode = "overwrite" if overwrite else "errorifexists"
+    spark = g.node("ARTIST").sparkSession
+    refuse_existing(spark, graph_dir)
+    tables = f"tables-{uuid.uuid4().hex[:12]}"
     for t in NODE_TABLES:
-        g.node(t.label).sortWithinPartitions(t.graph_key).write.mode(mode).parquet(f"{graph_dir}/{t.name}")
+        g.node(t.label).sortWithinPartitions(g.keys[t.label]).write.parquet(f"{graph_dir}/{tables}/{t.name}")
     for t in EDGE_TABLES:
-        g.edge(t.name).sortWithinPartitions("src").write.mode(mode).parquet(f"{graph_dir}/{t.name}")
-
-
-def write_rejects(rejects: DataFrame, folder: str) -> None:
-    """Write rejected rows (table, reason, keys, row as JSON), partitioned by table."""
-    rejects.write.mode("errorifexists").partitionBy("table_name").parquet(folder)
+        g.edge(t.name).sortWithinPartitions("src").write.parquet(f"{graph_dir}/{tables}/{t.name}")
+    if rejects is not None:
+        rejects.write.partitionBy("table_name").parquet(f"{graph_dir}/{tables}/rejects")
+    text = json.dumps({"tables": tables, "keys": dict(g.keys), "lower_case": g.lower_case})
+    fs.write_small_text(spark, f"{graph_dir}/{tables}/{DESCRIPTION}", text)
+    fs.rename(spark, f"{graph_dir}/{tables}/{DESCRIPTION}", f"{graph_dir}/{DESCRIPTION}")

@@ -20,6 +20,14 @@ def staging_schema(table_name: str) -> T.StructType:
     return EDGES_BY_NAME[table_name].schema()
 
 
+def read_staging(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The thirteen folders of headerless parts written by ``write_staging``, typed."""
+    return {
+        name: spark.read.schema(staging_schema(name)).options(**CSV_READ_OPTIONS).csv(f"{folder}/{name}")
+        for name in STAGING_ORDER
+    }
+
+
 def read_staging_csv(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The thirteen headed CSV folders, typed, under staging column names."""
     out = {}

@@ -2,17 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import json
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tunegraph.operators.graph import PropertyGraph
 from tunegraph.schema import EDGE_TABLES, NODE_TABLES
+from tunegraph.sinks import fs
+from tunegraph.sinks.graph import DESCRIPTION
+
+
+class NoGraph(FileNotFoundError):
+    """Raised for a folder that holds no graph, or one that wasn't written to the end."""
+
+
+def _description(spark: SparkSession, graph_dir: str) -> dict:
+    path = f"{graph_dir}/{DESCRIPTION}"
+    if not fs.exists(spark, path):
+        raise NoGraph(f"{graph_dir} holds no complete graph")
+    return json.loads(fs.read_small_text(spark, path))
 
 
 def load_graph(spark: SparkSession, graph_dir: str) -> PropertyGraph:
     """The graph written by ``save_graph``, every table read with its declared schema."""
-    g = PropertyGraph()
-    for t in NODE_TABLES:
-        g.nodes[t.label] = spark.read.schema(t.graph_schema()).parquet(f"{graph_dir}/{t.name}")
-    for t in EDGE_TABLES:
-        g.edges[t.name] = spark.read.schema(t.schema()).parquet(f"{graph_dir}/{t.name}")
-    return g
+    about = _description(spark, graph_dir)
+    folder = f"{graph_dir}/{about['tables']}"
+    return PropertyGraph(
+        {t.label: spark.read.schema(t.graph_schema()).parquet(f"{folder}/{t.name}") for t in NODE_TABLES},
+        {t.name: spark.read.schema(t.schema()).parquet(f"{folder}/{t.name}") for t in EDGE_TABLES},
+        about["keys"], about["lower_case"],
+    )
+
+
+def load_rejects(spark: SparkSession, graph_dir: str) -> DataFrame:
+    """Rows that the load of a saved graph rejected: table, reason, keys and the row as JSON."""
+    return spark.read.parquet(f"{graph_dir}/{_description(spark, graph_dir)['tables']}/rejects")
