@@ -56,3 +56,18 @@ def test_extract_from_raw_files(spark, scratch):
     assert [r.title for r in songs.collect()] == ['Hello, "World"\nagain']
     bad_docs = spark.read.parquet(f"{scratch}/_quarantine/documents").collect()
     assert [r.reason for r in bad_docs] == ["no_track"]
+
+
+def test_import_command_saves_a_graph(spark, scratch, capsys):
+    from tunegraph import cli
+    from tunegraph.schema import STAGING_ORDER
+    from tunegraph.sinks.staging import write_staging
+    from tunegraph.sources.csv import staging_schema
+    from tunegraph.sources.graph import load_graph
+
+    tables = {name: spark.createDataFrame([], staging_schema(name)) for name in STAGING_ORDER}
+    tables["nodes_tags"] = spark.createDataFrame([("a, \"b\"\nc",), ("d",), ("d",)], "tag string")
+    write_staging(tables, f"{scratch}/staging")
+    cli.main(["import", f"{scratch}/staging", f"{scratch}/graph"])
+    assert "nodes_tags\t2\t1" in capsys.readouterr().out
+    assert {r.tag for r in load_graph(spark, f"{scratch}/graph").node("TAG").collect()} == {"a, \"b\"\nc", "d"}
