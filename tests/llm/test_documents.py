@@ -2,9 +2,11 @@
 
 import hashlib
 import os
+import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import regex
@@ -57,6 +59,34 @@ def test_near_duplicates_form_the_classes_of_all_pairs(spark):
     assert {r.row_id: r.class_id for r in found.collect()} == parent
 
 
+def test_near_duplicates_in_crowds_form_the_classes_of_all_pairs(spark):
+    rnd = random.Random(5)
+
+    def edited(words, changes):
+        places = rnd.sample(range(5, len(words) - 5, 6), changes)
+        return [f"new{rnd.random()}" if i in places else w for i, w in enumerate(words)]
+
+    # Copies of one text are like it but not like each other; the second crowd lacks its original, and has a few pairs.
+    original, lost = ([f"{name}{i}" for i in range(300)] for name in "ab")
+    crowd = [edited(original, 5) for _ in range(1_000)]
+    apart = [edited(lost, 5) for _ in range(150)]
+    texts = [*crowd[:500], original, *crowd[500:], *apart, *(edited(words, 1) for words in apart[::10])]
+    sets = [near_duplicates.shingles(" ".join(words)) for words in texts]
+    values, places = np.unique(np.concatenate(sets), return_inverse=True)
+    held = np.zeros((len(sets), len(values)), np.float32)
+    held[np.repeat(np.arange(len(sets)), [len(s) for s in sets]), places] = 1
+    both, sizes = held @ held.T, held.sum(axis=1)
+    alike = both >= 0.8 * (sizes[:, None] + sizes - both)
+    classes = np.arange(len(sets))
+    while (lower := np.where(alike, classes, len(sets)).min(axis=1)).tolist() != classes.tolist():
+        classes = lower
+    assert 100 < len(set(classes.tolist())) < 200 and alike[:500, :500].mean() < 0.1
+
+    rows = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    found = near_duplicates.match_near_duplicates(rows).collect()
+    assert {r.row_id: r.class_id for r in found} == dict(enumerate(classes.tolist()))
+
+
 def test_near_duplicates_accept_odd_rows(docs):
     kept = near_duplicates.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
