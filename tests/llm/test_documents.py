@@ -178,15 +178,23 @@ def test_shards_are_contiguous_and_equal(spark):
         assert [r.slot for r in rows if r.shard == shard] == list(range(sum(r.shard == shard for r in rows)))
 
 
-def test_every_slot_is_within_a_block_of_the_shares():
-    for weights in ({"a": 5, "b": 3, "c": 1}, {str(i): 1.7**i for i in range(12)}):
-        shares = mixing.whole_shares(weights, 1_000)
-        placed = Counter()
-        for source, i, slot in mixing.cycle_schedule(shares):
-            assert i == placed[source]
-            placed[source] += 1
-            assert all(abs(placed[s] - (slot + 1) * n / 1_000) < 1 for s, n in shares.items())
-        assert placed == shares
+def test_every_slot_is_within_a_block_of_the_weights(spark):
+    hot = {"hot": 10.0} | {str(i): 1 + i / 100 for i in range(20)}
+    third = {"hot": 49.5} | {str(i): 1.0 for i in range(99)}
+    for weights in ({"a": 5, "b": 3, "c": 1}, {str(i): 1.7**i for i in range(12)}, hot, third):
+        total, length = sum(weights.values()), 20_000
+        rows = [(s, i) for s, w in weights.items() for i in range(int(length * w / total) + 3)]
+        mixed = mixing.mix_sources(
+            spark.createDataFrame(rows, "source string, doc_id long"), weights, source="source", order=["doc_id"], block_rows=1
+        ).orderBy("position").select("source", "doc_id", "slot").collect()
+        assert len(mixed) == len(rows)
+        names = list(weights)
+        placed, share = np.zeros(len(names)), np.array([weights[s] / total for s in names])
+        for slot, row in enumerate(mixed[:length]):
+            place = names.index(row.source)
+            assert (row.slot, row.doc_id) == (slot, placed[place])
+            placed[place] += 1
+            assert abs(placed - (slot + 1) * share).max() < 1
 
 
 def test_mixing_keeps_every_row(docs):

@@ -1,12 +1,11 @@
 """Interleave sources so that every stretch of the corpus holds the target mix.
 
-Each source is cut into blocks.  Block ``i`` of a source with share ``w`` may
-start at slot ``floor(i / w)`` and must be placed before slot
-``ceil((i + 1) / w)``; serving the earliest deadline among the blocks that may
-start keeps every source within one block of its share at every slot (Baruah
-et al., "Proportionate Progress", 1996).  Shares are whole numbers of slots in
-a cycle, so the schedule of one cycle, which depends on the shares alone,
-places the blocks of any amount of text.
+Each source is cut into blocks.  The sources are the leaves of a binary tree
+that keeps large ones near its root (Huffman, 1952).  A node deals its slots to
+its two children in the ratio of their weights, so that after any number of
+slots each child is within half a block of its part.  What a leaf is off its
+weight is then under two blocks at every slot, however long the corpus is.  The
+slot of a block follows from its number and the path to the root alone.
 """
 
 from __future__ import annotations
@@ -20,33 +19,23 @@ from tunegraph.llm.tables import numbered, read_table, with_running_totals
 
 #: More sources than this are refused: their shares are gathered in one place.
 MAX_SOURCES = 10_000
+#: Weights are rounded to this part of their sum; block numbers times it must fit a long.
+PARTS = 1 << 31
 
 
-def whole_shares(weights: dict[str, float], cycle: int) -> dict[str, int]:
-    """Split ``cycle`` slots by ``weights``, each source at least one slot (largest remainders)."""
-    spare, total = cycle - len(weights), sum(weights.values())
-    exact = {s: spare * w / total for s, w in weights.items()}
-    shares = {s: 1 + int(x) for s, x in exact.items()}
-    by_remainder = sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s))
-    for s in by_remainder[: cycle - sum(shares.values())]:
-        shares[s] += 1
-    return shares
-
-
-def cycle_schedule(shares: dict[str, int]) -> list[tuple[str, int, int]]:
-    """(source, block in the cycle, slot), by earliest deadline among released blocks."""
-    cycle = sum(shares.values())
-    releases = sorted((i * cycle // n, -(-(i + 1) * cycle // n), s, i) for s, n in shares.items() for i in range(n))
-    ready: list[tuple[int, str, int]] = []
-    placed, upcoming = [], 0
-    for slot in range(cycle):
-        while upcoming < cycle and releases[upcoming][0] <= slot:
-            _, deadline, source, i = releases[upcoming]
-            heapq.heappush(ready, (deadline, source, i))
-            upcoming += 1
-        _, source, i = heapq.heappop(ready)
-        placed.append((source, i, slot))
-    return placed
+def paths_to_root(weights: dict[str, float]) -> dict[str, list[tuple[int, int, int]]]:
+    """Per source, for each node on its way up: its weight, that of its parent, and 1 if it takes the earlier slot of a tie."""
+    total = sum(weights.values())
+    heap = [(max(1, round(w / total * PARTS)), i, [s]) for i, (s, w) in enumerate(sorted(weights.items()))]
+    heapq.heapify(heap)
+    paths: dict[str, list[tuple[int, int, int]]] = {s: [] for s in weights}
+    for node in range(len(heap), 2 * len(heap) - 1):
+        (small, _, few), (large, _, others) = heapq.heappop(heap), heapq.heappop(heap)
+        for weight, sources, first in ((small, few, 0), (large, others, 1)):
+            for s in sources:
+                paths[s].append((weight, small + large, first))
+        heapq.heappush(heap, (small + large, node, few + others))
+    return paths
 
 
 def tempered_weights(docs: DataFrame, source: str, exponent: float) -> dict[str, float]:
@@ -70,21 +59,17 @@ def mix_sources(
     spark = rows.sparkSession
     indexed = with_running_totals(rows, [source, *order], {})
     firsts = indexed.groupBy(source).agg(F.min("row_index").alias("first_index"))
-    shares = whole_shares(weights, max(1000, 10 * len(weights))) if weights else {}
-    schedule = spark.createDataFrame(
-        [(s, i, slot, shares[s]) for s, i, slot in cycle_schedule(shares)],
-        f"{source} string, block_in_cycle long, slot_in_cycle long, share long",
+    paths = spark.createDataFrame(
+        list(paths_to_root(weights).items()), f"{source} string, path array<struct<weight: long, whole: long, first: long>>"
     )
-    per_source = schedule.groupBy(source).agg(F.first("share").alias("share"))
-    blocks = (
-        indexed.join(F.broadcast(firsts), source).join(F.broadcast(per_source), source)  # a row per source
+    slots = (
+        indexed.join(F.broadcast(firsts), source).join(F.broadcast(paths), source)  # a row per source
         .withColumn("in_source", F.col("row_index") - F.col("first_index"))
         .withColumn("block", F.floor(F.col("in_source") / block_rows))
-        .withColumn("block_in_cycle", F.col("block") % F.col("share"))
-    )
-    slots = blocks.join(F.broadcast(schedule.drop("share")), [source, "block_in_cycle"]).select(
-        *rows.columns, "block", "in_source",
-        (F.floor(F.col("block") / F.col("share")) * sum(shares.values()) + F.col("slot_in_cycle")).alias("slot"),
+        .withColumn("slot", F.expr(
+            "aggregate(path, block, (n, up) -> ((2 * n + 1) * up.whole - up.first) div (2 * up.weight))"
+        ))
+        .select(*rows.columns, "block", "in_source", "slot")
     )
     return with_running_totals(slots, ["slot", "in_source"], {}).select(
         *rows.columns, "block", "slot", F.col("row_index").alias("position")
