@@ -197,6 +197,18 @@ def test_every_slot_is_within_a_block_of_the_weights(spark):
             assert abs(placed - (slot + 1) * share).max() < 1
 
 
+def test_mixing_keeps_rows_of_unnamed_sources(spark, monkeypatch):
+    rows = spark.createDataFrame([(s, i) for i in range(40) for s in ("a", "b", "c", None)], "source string, doc_id long")
+    with pytest.raises(Exception, match="no weight for source"):
+        mixing.mix_sources(rows, {"a": 1, "b": 1}, source="source", order=["doc_id"]).count()
+    monkeypatch.setattr(mixing, "MAX_SOURCES", 2)
+    weights = mixing.tempered_weights(rows, "source", 1)
+    assert weights == {"a": 40, "b": 40, None: 80}
+    mixed = mixing.mix_sources(rows, weights, source="source", order=["doc_id"], block_rows=1).collect()
+    assert sorted(r.position for r in mixed) == list(range(160))
+    assert Counter(r.source for r in mixed) == {"a": 40, "b": 40, "c": 40, None: 40}
+
+
 def test_mixing_keeps_every_row(docs):
     mixed = mixing.in_mixed_order(docs)
     assert mixed.columns == docs.columns

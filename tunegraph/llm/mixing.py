@@ -17,18 +17,18 @@ from pyspark.sql import functions as F
 
 from tunegraph.llm.tables import numbered, read_table, with_running_totals
 
-#: More sources than this are refused: their shares are gathered in one place.
+#: Of more sources than this, the smallest are mixed as one: weights are gathered in one place.
 MAX_SOURCES = 10_000
 #: Weights are rounded to this part of their sum; block numbers times it must fit a long.
 PARTS = 1 << 31
 
 
-def paths_to_root(weights: dict[str, float]) -> dict[str, list[tuple[int, int, int]]]:
+def paths_to_root(weights: dict[str | None, float]) -> dict[str | None, list[tuple[int, int, int]]]:
     """Per source, for each node on its way up: its weight, that of its parent, and 1 if it takes the earlier slot of a tie."""
     total = sum(weights.values())
-    heap = [(max(1, round(w / total * PARTS)), i, [s]) for i, (s, w) in enumerate(sorted(weights.items()))]
+    heap = [(max(1, round(w / total * PARTS)), i, [s]) for i, (s, w) in enumerate(weights.items())]
     heapq.heapify(heap)
-    paths: dict[str, list[tuple[int, int, int]]] = {s: [] for s in weights}
+    paths: dict[str | None, list[tuple[int, int, int]]] = {s: [] for s in weights}
     for node in range(len(heap), 2 * len(heap) - 1):
         (small, _, few), (large, _, others) = heapq.heappop(heap), heapq.heappop(heap)
         for weight, sources, first in ((small, few, 0), (large, others, 1)):
@@ -38,32 +38,46 @@ def paths_to_root(weights: dict[str, float]) -> dict[str, list[tuple[int, int, i
     return paths
 
 
-def tempered_weights(docs: DataFrame, source: str, exponent: float) -> dict[str, float]:
-    """Weights that grow as the row count to the power ``exponent``; below 1 they lift small sources."""
-    counts = docs.groupBy(source).count().limit(MAX_SOURCES + 1).collect()
-    if len(counts) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources; group them before mixing")
-    return {row[0]: row[1] ** exponent for row in counts}
+def tempered_weights(docs: DataFrame, source: str, exponent: float) -> dict[str | None, float]:
+    """Weights that grow as the row count to the power ``exponent``; below 1 they lift small sources.
+
+    ``None`` has the weights of null and of the smallest of too many sources together.
+    """
+    counts = docs.groupBy(F.col(source).alias("name")).count()
+    largest = counts.where("name IS NOT NULL").orderBy(F.desc("count"), "name").limit(MAX_SOURCES).collect()
+    weights: dict[str | None, float] = {r["name"]: r["count"] ** exponent for r in largest}
+    others = F.col("name").isNull()
+    if len(largest) == MAX_SOURCES:
+        name, count = largest[-1]
+        others |= (F.col("count") < count) | ((F.col("count") == count) & (F.col("name") > name))
+    rest = counts.where(others).agg(F.sum(F.pow("count", F.lit(exponent)))).first()[0]
+    return weights | ({None: rest} if rest else {})
 
 
 def mix_sources(
-    rows: DataFrame, weights: dict[str, float], *, source: str, order: list[str], block_rows: int = 16
+    rows: DataFrame, weights: dict[str | None, float], *, source: str, order: list[str], block_rows: int = 16
 ) -> DataFrame:
     """Add ``block``, ``slot`` (of the block) and ``position`` (of the row) in the mixed corpus.
 
     No row is dropped or repeated: when a source runs out, the others go on in
-    proportion.  ``source`` must not be null and every source needs a weight.
+    proportion.  Rows whose source is null or has no weight are mixed as one
+    source with the weight of ``None``; without that weight they are an error.
     Rows of a source keep ``order``; ties may fall either way.  An empty table
     gives no rows.
     """
     spark = rows.sparkSession
-    indexed = with_running_totals(rows, [source, *order], {})
-    firsts = indexed.groupBy(source).agg(F.min("row_index").alias("first_index"))
-    paths = spark.createDataFrame(
-        list(paths_to_root(weights).items()), f"{source} string, path array<struct<weight: long, whole: long, first: long>>"
+    paths = list(enumerate(paths_to_root(weights).items()))
+    names = spark.createDataFrame([(s, i) for i, (s, _) in paths if s is not None], f"{source} string, mix_id int")
+    unnamed = next((F.lit(i) for i, (s, _) in paths if s is None), F.raise_error(
+        F.concat(F.lit("no weight for source "), F.coalesce(source, F.lit("null")))).cast("int"))
+    named = rows.join(F.broadcast(names), source, "left").select(*rows.columns, F.coalesce("mix_id", unnamed).alias("mix_id"))
+    indexed = with_running_totals(named, ["mix_id", *order], {})
+    firsts = indexed.groupBy("mix_id").agg(F.min("row_index").alias("first_index"))
+    ways = spark.createDataFrame(
+        [(i, path) for i, (_, path) in paths], "mix_id int, path array<struct<weight: long, whole: long, first: long>>"
     )
     slots = (
-        indexed.join(F.broadcast(firsts), source).join(F.broadcast(paths), source)  # a row per source
+        indexed.join(F.broadcast(firsts), "mix_id").join(F.broadcast(ways), "mix_id")  # a row per source
         .withColumn("in_source", F.col("row_index") - F.col("first_index"))
         .withColumn("block", F.floor(F.col("in_source") / block_rows))
         .withColumn("slot", F.expr(
