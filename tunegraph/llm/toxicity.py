@@ -36,7 +36,7 @@ PREFIXES = (4, 5, 6)
 MAX_FIT_ROWS = 8_000
 REJECT_FROM = 0.7
 #: Each worker remembers the hashes of so many strings, up to this length.
-MOST_REMEMBERED, LONGEST_REMEMBERED = 300_000, 40
+MOST_REMEMBERED, LONGEST_REMEMBERED = 60_000, 40
 WORD = regex.compile(r"[\p{L}\p{M}\p{N}']+")
 SENTENCE_END = regex.compile(r"(?<=[.!?])\s+|\n+")
 
