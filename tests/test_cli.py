@@ -1,61 +1,4 @@
-"""The command-line extraction over raw files: JSON documents and decoded track files."""
-
-import json
-import os
-import tempfile
-
-
-from tunegraph.cli import extract
-from tunegraph.sources.csv import staging_schema
-from tunegraph.sinks.csv import CSV_READ_OPTIONS
-
-
-def fake_decoder(content: bytes) -> dict:
-    """Test decoder: the invented track files hold JSON instead of HDF5."""
-    return json.loads(content.decode("utf-8"))
-
-
-def test_extract_from_raw_files(spark, scratch):
-    base = tempfile.mkdtemp(prefix="run-")
-    for corpus in ("data", "tags"):
-        os.makedirs(f"{base}/{corpus}/A/B/C")
-    # Invented track files and documents; one document is broken on purpose.
-    tracks = {
-        "TR000000000000000A": dict(song_id="SO000000000000000A", artist_id="AR1", artist_mbid="", artist_7did=1,
-                                   artist_name="Band", title='Hello, "World"\nagain', danceability=0.5,
-                                   duration=10.0, energy=0.5, loudness=-1.0, year=1999, release="LP",
-                                   similar_artists=["AR2"], artist_terms=["rock"], artist_terms_freq=[1.0],
-                                   artist_terms_weight=[2.0]),
-        "TR000000000000000B": dict(song_id="SO000000000000000B", artist_id="AR2", artist_mbid="m", artist_7did=2,
-                                   artist_name="Other", title="Bye", danceability=0.1, duration=5.0, energy=0.1,
-                                   loudness=-2.0, year=0, release="", similar_artists=[], artist_terms=[],
-                                   artist_terms_freq=[], artist_terms_weight=[]),
-    }
-    for tid, rec in tracks.items():
-        rec = dict(rec, track_id=tid)
-        with open(f"{base}/data/A/B/C/{tid}.h5", "w") as f:
-            json.dump(rec, f)
-    with open(f"{base}/tags/A/B/C/TR000000000000000A.json", "w") as f:
-        json.dump({"track_id": "TR000000000000000A", "artist": "Band", "title": "Hello",
-                   "timestamp": "2011-01-01 00:00:00", "similars": [["TR000000000000000B", 0.5]],
-                   "tags": [["rock", "100"], ["Pop", 50]]}, f)
-    with open(f"{base}/tags/A/B/C/TR000000000000000B.json", "w") as f:
-        f.write("{broken")
-    with open(f"{base}/tracks.txt", "w") as f:
-        f.write("\n".join(f"data/A/B/C/{t}.h5" for t in tracks))
-    with open(f"{base}/docs.txt", "w") as f:
-        f.write("tags/A/B/C/TR000000000000000A.json\ntags/A/B/C/TR000000000000000B.json")
-    with open(f"{base}/mismatches.txt", "w") as f:
-        f.write("ERROR: <SO000000000000000B TR000000000000000B> Other  -  Bye  !=  X  -  Y\n")
-    counts = {r.table_name: r.row_count for r in extract(
-        spark, base, f"{base}/tracks.txt", f"{base}/docs.txt", f"{base}/mismatches.txt", scratch, 2,
-        decoder=fake_decoder).collect()}
-    assert counts["nodes_songs"] == 1  # track B is excluded by the log
-    assert counts["rel_song_has_tag"] == 2 and counts["rel_similar_songs"] == 1
-    songs = spark.read.schema(staging_schema("nodes_songs")).options(**CSV_READ_OPTIONS).csv(f"{scratch}/nodes_songs")
-    assert [r.title for r in songs.collect()] == ['Hello, "World"\nagain']
-    bad_docs = spark.read.parquet(f"{scratch}/_quarantine/documents").collect()
-    assert [r.reason for r in bad_docs] == ["no_track"]
+"""The import commands."""
 
 
 def test_import_command_saves_a_graph(spark, scratch, capsys):
@@ -71,3 +14,29 @@ def test_import_command_saves_a_graph(spark, scratch, capsys):
     cli.main(["import", f"{scratch}/staging", f"{scratch}/graph"])
     assert "nodes_tags\t2\t1" in capsys.readouterr().out
     assert {r.tag for r in load_graph(spark, f"{scratch}/graph").node("TAG").collect()} == {"a, \"b\"\nc", "d"}
+
+
+def test_bundle_command_reads_types_and_order_from_the_headers(spark, scratch, capsys):
+    import pytest
+
+    from tunegraph import cli
+    from tunegraph.schema import STAGING_ORDER
+    from tunegraph.sinks.csv import write_import_bundle
+    from tunegraph.sinks.fs import write_small_text
+    from tunegraph.sources.csv import BadHeader, read_import_bundle, staging_schema
+    from tunegraph.sources.graph import load_graph
+
+    tables = {name: spark.createDataFrame([], staging_schema(name)) for name in STAGING_ORDER}
+    tables["nodes_artists"] = spark.createDataFrame([("AR1", None, 7, ' a, "b"\nc '), (None, "x", 8, "no id")], staging_schema("nodes_artists"))
+    write_import_bundle(spark, tables, scratch)
+    for name, text in [("year-1000", "1999\n2001\n"), ("hdr-sim-s.csv", "weight:FLOAT,:END_ID(song),:START_ID(song)\n"),
+                       ("sim-s-777", "0.5,TRB,TRA\n")]:
+        write_small_text(spark, f"{scratch}/{name}", text, overwrite=True)
+    assert [tuple(r) for r in read_import_bundle(spark, scratch)["rel_similar_songs"].collect()] == [("TRA", "TRB", 0.5)]
+    cli.main(["import-bundle", scratch, f"{scratch}-graph"])
+    printed = capsys.readouterr().out
+    assert "nodes_artists\t1\t1" in printed and "nodes_years\t2\t0" in printed and "rel_similar_songs\t0\t1" in printed
+    assert [tuple(r) for r in load_graph(spark, f"{scratch}-graph").node("ARTIST").collect()] == [("AR1", None, 7, ' a, "b"\nc ')]
+    write_small_text(spark, f"{scratch}/hdr-perf.csv", ":START_ID(song),:END_ID(artist)\n", overwrite=True)
+    with pytest.raises(BadHeader):
+        read_import_bundle(spark, scratch)

@@ -56,7 +56,7 @@ def test_sketches_within_bounds(spark, data_dir):
     assert set(est) == set(exact)
     good = sum(abs(est[t] - exact[t]) <= 0.06 * exact[t] for t in exact)
     assert good >= 0.99 * len(exact)
-    g = graph_queries.bulk_graph(spark, data_dir)
+    g = graph_queries.open_graph(spark, data_dir)
     edges = g.edge("rel_song_has_tag")
     total = edges.count()
     counts = {r.dst: r["count"] for r in edges.groupBy("dst").count().collect()}
@@ -77,7 +77,7 @@ def test_sketches_within_bounds(spark, data_dir):
 
 
 def test_ranks_components_hops_on_the_graph(spark, small_dir):
-    g = graph_queries.bulk_graph(spark, small_dir)
+    g = graph_queries.open_graph(spark, small_dir)
     artists = [r.id for r in g.node("ARTIST").collect()]
     links = {(r.src, r.dst) for r in g.edge("rel_similar_artists").where("src <> dst").collect()}
     out = defaultdict(list)

@@ -82,3 +82,18 @@ def test_saved_answers_equal_those_of_each_query(spark, small_dir):
         rows = getattr(graph_queries, name)(spark, small_dir)
         own = [[None if v is None else str(v) for c, v in r.asDict().items() if c != "weight"] for r in rows.collect()]
         assert sorted(map(repr, own)) == sorted(repr(a.row_values) for a in answers if a.query == name), name
+
+
+def test_song_ids_keep_their_case_in_graphs_with_lower_case_names(spark):
+    from tunegraph.operators import queries
+    from tunegraph.operators.graph import PropertyGraph
+    from tunegraph.schema import EDGES_BY_NAME
+
+    similar = [("SOA", "SOB", 1.0), ("SOB", "SOC", 1.0)]
+    tags = [(song, tag, 1.0) for song in ("SOA", "SOB") for tag in ("x", "y")]
+    g = PropertyGraph({}, {
+        "rel_similar_songs": spark.createDataFrame(similar, EDGES_BY_NAME["rel_similar_songs"].schema()),
+        "rel_song_has_tag": spark.createDataFrame(tags, EDGES_BY_NAME["rel_song_has_tag"].schema()),
+    }, {}, True)
+    assert [tuple(r) for r in queries.similar_songs_two_hops(g, "SOA").collect()] == [("SOA", "SOC", 1)]
+    assert [tuple(r) for r in queries.songs_sharing_tags(g, "SOA", 2).collect()] == [("SOA", "SOB", 2)]

@@ -1,86 +1,52 @@
 """Command-line entry of the extraction and import jobs.
 
-    python -m tunegraph.cli extract BASE TRACKS_MANIFEST DOCUMENTS_MANIFEST MISMATCH_LOG OUT PARALLELISM
+    python -m tunegraph.cli extract SOURCE OUT PARALLELISM [--extension .h5]
     python -m tunegraph.cli import STAGING GRAPH [--tolerance N]
+    python -m tunegraph.cli import-bundle BUNDLE GRAPH [--tolerance N]
 
-BASE is the folder the manifest paths are relative to; the manifests list
-one file per line (``write_file_manifests`` produces them); MISMATCH_LOG is
-the text error log.  OUT receives the thirteen staging folders and the
-quarantine lists of track files and documents; it must not exist yet, so a
-rerun writes a new folder and never replaces earlier output.
+``extract`` reads a folder of raw track files, documents and error logs, and
+writes thirteen staging folders, the manifests it worked through and the list
+of bad files to OUT, in place of those of an earlier run.
 
 ``import`` loads such staging folders into a new graph at GRAPH, which the
-graph queries take as ``graph_dir``; it fails when more than N rows are rejected.
+graph queries take as ``graph_dir``; ``import-bundle`` does so from a folder of
+parts with typed header files.  Both fail when more than N rows are rejected.
 """
 
 from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from tunegraph.operators.cleaning import quarantine_documents, quarantine_tracks
 from tunegraph.operators.loading import DEFAULT_TOLERANCE
-from tunegraph.plans.common import staging
-from tunegraph.plans.extraction import staging_counts
 from tunegraph.plans.loading import run_bulk_import
-from tunegraph.session import cut_lineage
-from tunegraph.sinks.manifest import read_manifest
-from tunegraph.sinks.staging import write_staging
-from tunegraph.sources import RawInputs
-from tunegraph.sources.csv import read_staging
-from tunegraph.sources.files import decode_hdf5, read_annotation_files, read_track_files
-
-
-def extract(
-    spark: SparkSession,
-    base: str,
-    tracks_manifest: str,
-    documents_manifest: str,
-    mismatch_log: str,
-    out_dir: str,
-    parallelism: int,
-    decoder=decode_hdf5,
-) -> DataFrame:
-    """Raw files to staging folders and quarantine lists; returns the staging row counts.
-
-    Each source is decoded once: the decoded rows are checkpointed to the
-    shared folder and every later step reads them from there.
-    """
-    tracks = read_track_files(spark, base, read_manifest(spark, tracks_manifest, parallelism), decoder)
-    docs = read_annotation_files(spark, base, read_manifest(spark, documents_manifest, parallelism))
-    log = spark.read.text(mismatch_log).select(F.col("value").alias("line"))
-    raw = RawInputs(cut_lineage(tracks), cut_lineage(docs), log)
-    quarantine_tracks(raw.track_records).write.mode("errorifexists").parquet(f"{out_dir}/_quarantine/tracks")
-    quarantine_documents(raw.annotations).write.mode("errorifexists").parquet(f"{out_dir}/_quarantine/documents")
-    tables = staging(raw, materialize=True)
-    write_staging(tables, out_dir)
-    return staging_counts(tables)
+from tunegraph.plans.raw_files import TRACK_EXTENSION, extract_folder
+from tunegraph.sources.csv import read_import_bundle, read_staging
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tunegraph")
     sub = parser.add_subparsers(dest="command", required=True)
-    ex = sub.add_parser("extract", help="raw track files and documents to staging tables")
-    for name in ("base", "tracks_manifest", "documents_manifest", "mismatch_log", "out_dir"):
-        ex.add_argument(name)
+    ex = sub.add_parser("extract", help="a folder of raw files to staging tables")
+    ex.add_argument("source")
+    ex.add_argument("out_dir")
     ex.add_argument("parallelism", type=int)
-    im = sub.add_parser("import", help="staging tables to a saved graph")
-    im.add_argument("staging_dir")
-    im.add_argument("graph_dir")
-    im.add_argument("--tolerance", type=int, default=DEFAULT_TOLERANCE)
+    ex.add_argument("--extension", default=TRACK_EXTENSION, help="of the track files: .npz or .h5")
+    for name, source in (("import", "staging tables"), ("import-bundle", "parts with typed headers")):
+        im = sub.add_parser(name, help=f"{source} to a saved graph")
+        im.add_argument("source")
+        im.add_argument("graph_dir")
+        im.add_argument("--tolerance", type=int, default=DEFAULT_TOLERANCE)
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"tunegraph-{args.command}").getOrCreate()
-    if args.command == "import":
-        staged = read_staging(spark, args.staging_dir)
-        for row in run_bulk_import(spark, staged, args.graph_dir, args.tolerance).collect():
-            print(f"{row.table_name}\t{row.loaded}\t{row.rejected}")
+    if args.command == "extract":
+        for row in extract_folder(spark, args.source, args.out_dir, args.parallelism, args.extension).collect():
+            print(f"{row.table_name}\t{row.row_count}")
         return
-    counts = extract(spark, args.base, args.tracks_manifest, args.documents_manifest, args.mismatch_log,
-                     args.out_dir, args.parallelism)
-    for row in counts.collect():
-        print(f"{row.table_name}\t{row.row_count}")
+    read = read_staging if args.command == "import" else read_import_bundle
+    for row in run_bulk_import(spark, read(spark, args.source), args.graph_dir, args.tolerance).collect():
+        print(f"{row.table_name}\t{row.loaded}\t{row.rejected}")
 
 
 if __name__ == "__main__":

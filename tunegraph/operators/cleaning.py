@@ -150,19 +150,20 @@ def quarantine_documents(annotation_rows: DataFrame) -> DataFrame:
     )
 
 
-def current_documents(annotation_rows: DataFrame) -> DataFrame:
-    """Latest readable version of each document, with typed pairs and crawl time."""
-    return (
-        latest_versions(annotation_rows)
-        .where(document_problem().isNull())
-        .select(
-            "path",
-            "track_id",
-            "artist",
-            "title",
-            parse_crawl_time("timestamp").alias("crawl_time"),
-            pairs_to_structs("similars", "track_id", "score").alias("similars"),
-            pairs_to_structs("tags", "tag", "weight").alias("tags"),
-            "file_mtime",
-        )
+def typed_documents(annotation_rows: DataFrame) -> DataFrame:
+    """Readable documents with typed pairs and crawl time."""
+    return annotation_rows.select(
+        "path",
+        "track_id",
+        "artist",
+        "title",
+        parse_crawl_time("timestamp").alias("crawl_time"),
+        pairs_to_structs("similars", "track_id", "score").alias("similars"),
+        pairs_to_structs("tags", "tag", "weight").alias("tags"),
+        "file_mtime",
     )
+
+
+def current_documents(annotation_rows: DataFrame) -> DataFrame:
+    """Latest readable version of each document, typed."""
+    return typed_documents(latest_versions(annotation_rows).where(document_problem().isNull()))

@@ -310,6 +310,11 @@ def reciprocal_similar_artists(g: PropertyGraph) -> DataFrame:
     )
 
 
+def _id(value: Column | str) -> Column:
+    """An id to compare with stored ones; ids keep their case under both profiles."""
+    return value if isinstance(value, Column) else F.lit(value)
+
+
 def similar_songs_two_hops(g: PropertyGraph, track_id) -> DataFrame:
     """Songs t != s reachable by exactly two SIMILAR_TO edges s -> m -> t, with path counts.
 
@@ -318,7 +323,7 @@ def similar_songs_two_hops(g: PropertyGraph, track_id) -> DataFrame:
     before the join, so a hub middle song contributes one row per target.
     """
     e = g.edge("rel_similar_songs").select("src", "dst")
-    first = e.where(F.col("src") == g.text(track_id)).groupBy(F.col("dst").alias("m")).agg(
+    first = e.where(F.col("src") == _id(track_id)).groupBy(F.col("dst").alias("m")).agg(
         F.count("*").alias("p1"))
     second = (
         e.join(first.select(F.col("m").alias("src")), "src", "left_semi")
@@ -326,10 +331,10 @@ def similar_songs_two_hops(g: PropertyGraph, track_id) -> DataFrame:
     )
     return (
         first.join(second, "m")
-        .where(F.col("t") != g.text(track_id))
+        .where(F.col("t") != _id(track_id))
         .groupBy("t")
         .agg(F.sum(F.col("p1") * F.col("p2")).alias("paths"))
-        .select(g.text(track_id).alias("track_id"), F.col("t").alias("reached_track_id"), "paths")
+        .select(_id(track_id).alias("track_id"), F.col("t").alias("reached_track_id"), "paths")
     )
 
 
@@ -340,15 +345,15 @@ def songs_sharing_tags(g: PropertyGraph, track_id, min_shared: int) -> DataFrame
     songs that share a tag are de-duplicated and counted.
     """
     edges = g.edge("rel_song_has_tag").select("src", "dst")
-    mine = edges.where(F.col("src") == g.text(track_id)).select(F.col("dst").alias("tag")).distinct()
+    mine = edges.where(F.col("src") == _id(track_id)).select(F.col("dst").alias("tag")).distinct()
     return (
-        edges.where(F.col("src") != g.text(track_id))
+        edges.where(F.col("src") != _id(track_id))
         .join(mine.select(F.col("tag").alias("dst")), "dst", "left_semi")
         .distinct()
         .groupBy(F.col("src").alias("other_track_id"))
         .agg(F.count("*").alias("shared_tags"))
         .where(F.col("shared_tags") >= F.lit(min_shared))
-        .select(g.text(track_id).alias("track_id"), "other_track_id", "shared_tags")
+        .select(_id(track_id).alias("track_id"), "other_track_id", "shared_tags")
     )
 
 

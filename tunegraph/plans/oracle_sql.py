@@ -526,3 +526,26 @@ BULK_GRAPH_CHANGES = _with(
     _diff_row("rel_song_has_tag", "e_song_tag", "src, dst, weight", True),
     _diff_row("rel_song_year", "e_song_year", "src, dst", True),
 ])
+
+# Artists as a network
+CREDITED_ARTISTS = _C + r"""
+, parts AS (
+  SELECT track_id, artist_id, list_filter(list_transform(
+    string_split_regex(artist_name, ';|_ | feat\. '), lambda x: trim(x, ' ')), lambda x: x <> '') AS names FROM kept),
+known AS (
+  SELECT lower(names[1]) AS name, list_sort(list(DISTINCT artist_id)) AS ids
+  FROM parts WHERE len(names) = 1 AND artist_id IS NOT NULL GROUP BY 1)
+SELECT p.track_id, p.credited_name, coalesce(k.ids, CAST([] AS VARCHAR[])) AS artist_ids
+FROM (SELECT DISTINCT track_id, unnest(names) AS credited_name FROM parts) p
+LEFT JOIN known k ON k.name = lower(p.credited_name)"""
+LINKED_NEIGHBOURS = _B + """
+, nb AS (
+  SELECT src AS a, dst AS b FROM e_sim_artists WHERE src <> dst
+  UNION SELECT dst, src FROM e_sim_artists WHERE src <> dst),
+deg AS (SELECT a, count(*) AS n FROM nb GROUP BY a),
+tri AS (
+  SELECT x.a, count(*) // 2 AS t FROM nb x JOIN nb y ON y.a = x.a AND y.b <> x.b JOIN nb z ON z.a = x.b AND z.b = y.b
+  GROUP BY x.a)
+SELECT g.id AS artist_id, coalesce(n, 0) AS neighbours, CAST(coalesce(t, 0) AS BIGINT) AS triangles,
+  CASE WHEN n > 1 THEN coalesce(t, 0) / (n * (n - 1) / 2) END AS clustering
+FROM g_artists g LEFT JOIN deg ON deg.a = g.id LEFT JOIN tri ON tri.a = g.id"""

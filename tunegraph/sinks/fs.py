@@ -16,6 +16,13 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def as_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, as libraries other than Hadoop's write it."""
+    fs, p = _fs(spark, path)
+    uri = str(fs.makeQualified(p).toString()).rstrip("/")
+    return uri.replace("file:/", "file:///", 1) if uri.startswith("file:/") and not uri.startswith("file://") else uri
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
