@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunegraph.llm.tables import read_table
+from tunegraph.session import cut_lineage
 
 #: Terms of one line can stand for each other in a sentence.
 IDENTITY_TERMS = [
@@ -35,6 +36,7 @@ PREFIXES = (4, 5, 6)
 #: Labelled documents used for fitting, at most, half of them toxic if there are as many.
 MAX_FIT_ROWS = 8_000
 REJECT_FROM = 0.7
+FOLDS = 3
 #: Each worker remembers the hashes of so many strings, up to this length.
 MOST_REMEMBERED, LONGEST_REMEMBERED = 60_000, 40
 WORD = regex.compile(r"[\p{L}\p{M}\p{N}']+")
@@ -103,7 +105,7 @@ class Rows:
 
 def fit(
     lists: list[np.ndarray], toxic: np.ndarray, pairs: list[tuple[int, np.ndarray]], *,
-    pairing: float = 5.0, ridge: float = 4e-3, steps: int = 80, rate: float = 0.05, toxic_share: float = 0.85,
+    pairing: float = 5.0, ridge: float = 2e-2, steps: int = 80, rate: float = 0.05, toxic_share: float = 0.85,
 ) -> tuple[np.ndarray, float]:
     """Weights and intercept by Adam on the log loss.
 
@@ -131,15 +133,54 @@ def fit(
     return weights, bias
 
 
-def fit_on(labelled: DataFrame, max_rows: int = MAX_FIT_ROWS) -> tuple[np.ndarray, float]:
+def cutoff(logits: np.ndarray, toxic: np.ndarray) -> float:
+    """The score from which on rows should be rejected, with a false alarm as bad as two misses (F0.5)."""
+    order = np.argsort(-logits, kind="stable")
+    caught = np.cumsum(toxic[order])
+    quality = 1.25 * caught / (np.arange(1, len(order) + 1) + 0.25 * toxic.sum())
+    best = int(np.argmax(quality))
+    return float(logits[order[best : best + 2]].mean())
+
+
+def fit_and_set(lists: list[np.ndarray], toxic: np.ndarray, pairs: list[tuple[int, np.ndarray]]) -> tuple[np.ndarray, float]:
+    """``fit``, with the intercept moved so that ``REJECT_FROM`` is the best cutoff for unseen rows.
+
+    Rows a model was fitted to score too far apart; the cutoff is therefore
+    found on scores by models that were fitted without them.  With fewer than
+    ``FOLDS`` rows of a kind for each of these, the intercept stays.
+    """
+    weights, bias = fit(lists, toxic, pairs)
+    if np.bincount(toxic, minlength=2).min() < FOLDS**2:
+        return weights, bias
+    part, unseen = np.empty(len(toxic), int), np.empty(len(toxic))
+    for label in (0, 1):
+        part[toxic == label] = np.arange((toxic == label).sum()) % FOLDS
+    for fold in range(FOLDS):
+        used = np.flatnonzero(part != fold)
+        place = {i: at for at, i in enumerate(used)}
+        w, b = fit([lists[i] for i in used], toxic[used], [(place[i], f) for i, f in pairs if i in place])
+        for i in np.flatnonzero(part == fold):
+            unseen[i] = w[lists[i]].sum() + b
+    return weights, bias + np.log(REJECT_FROM / (1 - REJECT_FROM)) - cutoff(unseen, toxic)
+
+
+def pick_labels(labels: DataFrame, max_rows: int = MAX_FIT_ROWS) -> DataFrame:
+    """``doc_id`` and ``toxic`` of up to ``max_rows`` labelled documents, half of them toxic if there are as many.
+
+    They are picked by a hash of their id, before any text is read.
+    """
+    rows = labels.where("toxic IS NOT NULL").select("doc_id", "toxic")
+    halves = [rows.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows // 2) for label in (0, 1)]
+    return cut_lineage(halves[0].unionByName(halves[1]))
+
+
+def fit_on(labelled: DataFrame) -> tuple[np.ndarray, float]:
     """Fit to rows of ``text`` and ``toxic`` (0 or 1; null rows are left out).
 
-    At most ``max_rows`` rows are used, picked by a hash of their text; their
-    features, not their texts, come to the driver.  Without any toxic or any
-    clean row there is nothing to learn, and every text scores 0.
+    The features of all rows come to the driver, so their number must be
+    bounded, as by ``pick_labels``.  Without any toxic or any clean row there is
+    nothing to learn, and every text scores 0.
     """
-    rows = labelled.where("toxic IS NOT NULL").select("text", "toxic", F.xxhash64("text").alias("pick"))
-    halves = [rows.where(F.col("toxic") == label).orderBy("pick", "text").limit(max_rows // 2) for label in (0, 1)]
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -151,7 +192,7 @@ def fit_on(labelled: DataFrame, max_rows: int = MAX_FIT_ROWS) -> tuple[np.ndarra
                 ["own", "twin", "toxic"],
             )
 
-    found = halves[0].unionByName(halves[1]).select("text", F.col("toxic").cast("int").alias("toxic")).mapInArrow(
+    found = labelled.where("toxic IS NOT NULL").select("text", F.col("toxic").cast("int").alias("toxic")).mapInArrow(
         extract, "own binary, twin binary, toxic int"
     ).toArrow()
     toxic = np.array(found["toxic"].to_pylist(), dtype=int)
@@ -159,7 +200,7 @@ def fit_on(labelled: DataFrame, max_rows: int = MAX_FIT_ROWS) -> tuple[np.ndarra
         return np.zeros(1 << BITS), -np.inf
     own = [np.frombuffer(v.as_buffer(), np.int32) for v in found["own"]]
     twins = [(i, np.frombuffer(v.as_buffer(), np.int32)) for i, v in enumerate(found["twin"]) if v.is_valid]
-    return fit(own, toxic, twins)
+    return fit_and_set(own, toxic, twins)
 
 
 def toxicity(text: Column, model: tuple[np.ndarray, float], spark: SparkSession) -> Column:
@@ -182,7 +223,8 @@ def is_held_out(doc_id: Column) -> Column:
 
 def fit_on_tables(spark: SparkSession, data_dir: str) -> tuple[np.ndarray, float]:
     labels = read_table(spark, data_dir, "labels").where(~is_held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    return fit_on(read_table(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    # At most MAX_FIT_ROWS rows: small enough to go to every task.
+    return fit_on(read_table(spark, data_dir, "documents").select("doc_id", "text").join(F.broadcast(pick_labels(labels)), "doc_id"))
 
 
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
