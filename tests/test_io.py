@@ -12,7 +12,7 @@ from tunegraph.schema import EDGE_TABLES, NODE_TABLES, STAGING_ORDER, TRACK_RECO
 from tunegraph.sinks import csv as csv_sink
 from tunegraph.sinks.graph import TargetExists, save_graph
 from tunegraph.sinks.manifest import NothingListed, corpus_files, read_manifest, write_manifest
-from tunegraph.sinks.upsert import upsert_batches
+from tunegraph.sinks.batches import upsert_batches
 from tunegraph.sources.csv import read_import_bundle, read_staging_csv
 from tunegraph.sources.graph import load_graph
 
@@ -120,11 +120,9 @@ def test_upsert_is_independent_of_batch_split_and_order(spark, scratch):
     expect = {"p1": 5, "p2": 2, "p3": 9}
     for result in (one, split, again):
         assert {r.path: r.year for r in result.collect()} == expect
-    log = spark.read.json(f"{scratch}/split/_log").collect()
-    assert sorted(r.batch_id for r in log if r.kind == "batch") == ["b1", "b2", "b3"]
-    assert [r.kind for r in sorted(log, key=lambda r: r.seq)][-1] == "snapshot"
+    assert {r.batch for r in spark.read.parquet(f"{scratch}/split").select("batch").collect()} == {"b1", "b2", "b3"}
     late = [("b4", spark.createDataFrame([row("p3", 1, 1), row("p4", 1, 4)], TRACK_RECORDS_SCHEMA))]
-    after = upsert_batches(spark, late, f"{scratch}/split", compact_at_end=False)
+    after = upsert_batches(spark, late, f"{scratch}/split")
     assert {r.path: r.year for r in after.collect()} == dict(expect, p4=4)  # older p3 changes nothing
 
 

@@ -13,7 +13,7 @@ from tunegraph.session import new_work_path
 from tunegraph.sinks import csv as csv_sink
 from tunegraph.sinks.graph import save_graph
 from tunegraph.sinks.manifest import corpus_files, read_manifest, write_manifest
-from tunegraph.sinks.upsert import content_id, upsert_batches
+from tunegraph.sinks.batches import content_id, upsert_batches
 from tunegraph.sources.csv import read_import_bundle, read_staging_csv
 from tunegraph.sources.graph import load_graph
 
