@@ -61,7 +61,9 @@ def mark_nodes(staged: DataFrame, table: NodeTable) -> DataFrame:
     """
     df = nulls_for_empty_strings(staged.select(*table.staging_columns))
     others = [c for c in table.staging_columns if c != table.key] or [table.key]
-    rank = F.row_number().over(Window.partitionBy(table.key).orderBy(*winner_order(others)))
+    # Rows without a key are rejected whatever their rank; a hash keeps them from meeting in one task.
+    spread = F.when(F.col(table.key).isNull(), F.xxhash64(*others))
+    rank = F.row_number().over(Window.partitionBy(table.key, spread).orderBy(*winner_order(others)))
     return df.withColumn(
         "status",
         F.when(F.col(table.key).isNull(), F.lit("blank_key")).when(rank > 1, F.lit("duplicate_key")),

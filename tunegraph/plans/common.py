@@ -72,14 +72,17 @@ def staging(raw: RawInputs, song_key: str = "track_id", materialize: bool = Fals
     return staging_tables(lambda: kept(raw), lambda: documents(raw), song_key)
 
 
-def bulk(raw: RawInputs) -> BulkLoad:
+def bulk(raw: RawInputs, whole: bool = True) -> BulkLoad:
     """The bulk-profile load of one delivery.
 
+    Jobs that read most tables (``whole``) write the cleaned inputs once.  For
+    those that read a few, each table cleans just the columns that it needs.
+
     Each marked table (staged rows with their load status) is written once
     to the shared folder when first needed; the graph, its rejects and its counts are filters and
     aggregates over those tables.
     """
     return bulk_load(
-        staging(raw, materialize=True),
+        staging(raw, materialize=whole),
         keep=lambda name, df: materialized(raw, f"bulk:{name}", lambda: df),
     )

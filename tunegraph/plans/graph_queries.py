@@ -27,11 +27,16 @@ from tunegraph.sinks.graph import save_graph
 from tunegraph.sources.graph import load_graph
 
 
-def open_graph(spark: SparkSession, data_dir: str, graph_dir: str | None = None) -> PropertyGraph:
-    """The graph saved at ``graph_dir``, of either profile, or else the bulk graph of ``data_dir``."""
+def open_graph(
+    spark: SparkSession, data_dir: str, graph_dir: str | None = None, whole: bool = False
+) -> PropertyGraph:
+    """The graph saved at ``graph_dir``, of either profile, or else the bulk graph of ``data_dir``.
+
+    ``whole`` tells that most of its tables will be read.
+    """
     if graph_dir:
         return load_graph(spark, graph_dir)
-    return bulk(inputs(spark, data_dir)).graph
+    return bulk(inputs(spark, data_dir), whole).graph
 
 
 def _artist(g: PropertyGraph, artist_name):
@@ -106,12 +111,12 @@ def similar_songs_with_artists(
 
 def node_summary(spark: SparkSession, data_dir: str, graph_dir: str | None = None) -> DataFrame:
     """Loaded nodes per label."""
-    return q.node_summary(open_graph(spark, data_dir, graph_dir))
+    return q.node_summary(open_graph(spark, data_dir, graph_dir, whole=True))
 
 
 def edge_summary(spark: SparkSession, data_dir: str, graph_dir: str | None = None) -> DataFrame:
     """Loaded edges per (source label, type, target label)."""
-    return q.edge_summary(open_graph(spark, data_dir, graph_dir))
+    return q.edge_summary(open_graph(spark, data_dir, graph_dir, whole=True))
 
 
 def find_artists_by_name(
@@ -125,7 +130,7 @@ def find_artists_by_name(
 
 def edge_triplets(spark: SparkSession, data_dir: str, graph_dir: str | None = None) -> DataFrame:
     """Every loaded edge with its end labels and type."""
-    return triplets(open_graph(spark, data_dir, graph_dir))
+    return triplets(open_graph(spark, data_dir, graph_dir, whole=True))
 
 
 def has_tag_edges_all(spark: SparkSession, data_dir: str, graph_dir: str | None = None) -> DataFrame:
@@ -140,12 +145,12 @@ def similar_to_edges_all(spark: SparkSession, data_dir: str, graph_dir: str | No
 
 def node_degrees(spark: SparkSession, data_dir: str, graph_dir: str | None = None) -> DataFrame:
     """In- and out-degree of every loaded node."""
-    return q.node_degrees(open_graph(spark, data_dir, graph_dir))
+    return q.node_degrees(open_graph(spark, data_dir, graph_dir, whole=True))
 
 
 def orphan_nodes(spark: SparkSession, data_dir: str, graph_dir: str | None = None) -> DataFrame:
     """Loaded nodes without edges."""
-    return q.orphan_nodes(open_graph(spark, data_dir, graph_dir))
+    return q.orphan_nodes(open_graph(spark, data_dir, graph_dir, whole=True))
 
 
 def duplicate_song_tracks(spark: SparkSession, data_dir: str, graph_dir: str | None = None) -> DataFrame:
