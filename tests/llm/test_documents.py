@@ -178,6 +178,30 @@ def test_shards_are_contiguous_and_equal(spark):
         assert [r.slot for r in rows if r.shard == shard] == list(range(sum(r.shard == shard for r in rows)))
 
 
+def test_shards_of_odd_rows(docs):
+    """Null and repeated ids and texts, and columns named like those that the operator adds or works with."""
+    clashing = docs.select(
+        "doc_id", "text", sharding.stored_size(docs.text).alias("bytes_before"), docs.digest.alias("part"),
+        docs.doc_id.alias("row_index"), docs.source.alias("Shard"), docs.source.alias("total_bytes"),
+    )
+    rows = sharding.balanced_shards(clashing, 4, ["doc_id"], "bytes_before")
+    assert rows.columns == ["doc_id", "text", "bytes_before", "part", "row_index", "total_bytes", "shard", "slot"]
+    found = rows.collect()
+    kept = [(r.doc_id, r.text, r.part, r.row_index, r.total_bytes) for r in found]
+    given = [(r.doc_id, r.text, r.part, r.row_index, r.total_bytes) for r in clashing.collect()]
+    assert Counter(kept) == Counter(given)
+    assert all(r.bytes_before == len((r.text or "").encode()) + 1 for r in found)
+    # Each text's middle byte says in which shard it is.
+    before, total = 0, sum(r.bytes_before for r in found)
+    for r in sorted(found, key=lambda r: (r.shard, r.slot)):
+        assert r.shard == (2 * before + r.bytes_before) * 4 // (2 * total)
+        before += r.bytes_before
+    for shard in {r.shard for r in found}:
+        slots = sorted(r.slot for r in found if r.shard == shard)
+        assert slots == list(range(len(slots)))
+    assert sharding.balanced_shards(clashing.limit(0), 4, ["doc_id"], "bytes_before").count() == 0
+
+
 def test_every_slot_is_within_a_block_of_the_weights(spark):
     hot = {"hot": 10.0} | {str(i): 1 + i / 100 for i in range(20)}
     third = {"hot": 49.5} | {str(i): 1.0 for i in range(99)}
@@ -209,6 +233,18 @@ def test_mixing_keeps_rows_of_unnamed_sources(spark, monkeypatch):
     assert Counter(r.source for r in mixed) == {"a": 40, "b": 40, "c": 40, None: 40}
 
 
+def test_mixing_keeps_columns_of_any_name(spark):
+    rows = spark.createDataFrame(
+        [(s, i, i, "part", "own") for i in range(20) for s in ("a", "b")],
+        "mix_id string, row_index long, in_source long, part string, slot string",
+    )
+    mixed = mixing.mix_sources(rows, {"a": 1, "b": 1}, source="mix_id", order=["row_index"], block_rows=1)
+    assert mixed.columns == ["mix_id", "row_index", "in_source", "part", "block", "slot", "position"]
+    found = sorted(mixed.collect(), key=lambda r: r.position)
+    assert [r.row_index for r in found] == [r.in_source for r in found] == [i // 2 for i in range(40)]
+    assert {r.part for r in found} == {"part"} and [r.slot for r in found] == list(range(40))
+
+
 def test_mixing_keeps_every_row(docs):
     mixed = mixing.in_mixed_order(docs)
     assert mixed.columns == docs.columns

@@ -15,7 +15,7 @@ import heapq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunegraph.llm.tables import numbered, read_table, with_running_totals
+from tunegraph.llm.tables import numbered, packed, read_table, unpacked, with_running_totals
 
 #: Of more sources than this, the smallest are mixed as one: weights are gathered in one place.
 MAX_SOURCES = 10_000
@@ -63,15 +63,17 @@ def mix_sources(
     proportion.  Rows whose source is null or has no weight are mixed as one
     source with the weight of ``None``; without that weight they are an error.
     Rows of a source keep ``order``; ties may fall either way.  An empty table
-    gives no rows.
+    gives no rows.  ``rows`` may have columns of any name; ones called like the
+    three new columns are replaced.
     """
     spark = rows.sparkSession
     paths = list(enumerate(paths_to_root(weights).items()))
-    names = spark.createDataFrame([(s, i) for i, (s, _) in paths if s is not None], f"{source} string, mix_id int")
+    names = spark.createDataFrame([(s, i) for i, (s, _) in paths if s is not None], "source string, mix_id int")
     unnamed = next((F.lit(i) for i, (s, _) in paths if s is None), F.raise_error(
-        F.concat(F.lit("no weight for source "), F.coalesce(source, F.lit("null")))).cast("int"))
-    named = rows.join(F.broadcast(names), source, "left").select(*rows.columns, F.coalesce("mix_id", unnamed).alias("mix_id"))
-    indexed = with_running_totals(named, ["mix_id", *order], {})
+        F.concat(F.lit("no weight for source "), F.coalesce("source", F.lit("null")))).cast("int"))
+    held, keys = packed(rows, order, source=F.col(source))
+    named = held.join(F.broadcast(names), "source", "left").select("row", *keys, F.coalesce("mix_id", unnamed).alias("mix_id"))
+    indexed = with_running_totals(named, ["mix_id", *keys], {})
     firsts = indexed.groupBy("mix_id").agg(F.min("row_index").alias("first_index"))
     ways = spark.createDataFrame(
         [(i, path) for i, (_, path) in paths], "mix_id int, path array<struct<weight: long, whole: long, first: long>>"
@@ -83,10 +85,11 @@ def mix_sources(
         .withColumn("slot", F.expr(
             "aggregate(path, block, (n, up) -> ((2 * n + 1) * up.whole - up.first) div (2 * up.weight))"
         ))
-        .select(*rows.columns, "block", "in_source", "slot")
+        .select("row", "block", "in_source", "slot")
     )
-    return with_running_totals(slots, ["slot", "in_source"], {}).select(
-        *rows.columns, "block", "slot", F.col("row_index").alias("position")
+    return unpacked(
+        with_running_totals(slots, ["slot", "in_source"], {}),
+        block=F.col("block"), slot=F.col("slot"), position=F.col("row_index"),
     )
 
 

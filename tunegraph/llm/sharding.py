@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunegraph.llm.tables import read_table, with_running_totals
+from tunegraph.llm.tables import packed, read_table, unpacked, with_running_totals
 
 
 def stored_size(text: Column) -> Column:
@@ -26,18 +26,19 @@ def balanced_shards(docs: DataFrame, shards: int, order: list[str], size: str =
     group of equal texts is cut like anything else.  ``size`` must be positive.
     Rows that tie in ``order`` come in any order, each with its own slot.
     An empty table gives no rows; shards stay empty when there are fewer
-    documents than shards.
+    documents than shards.  ``docs`` may have columns of any name; ones called
+    ``shard`` or ``slot`` are replaced.
     """
-    placed = with_running_totals(docs, order, {"bytes_before": size})
+    rows, keys = packed(docs, order, size=F.col(size).cast("long"))
+    placed = with_running_totals(rows, keys, {"bytes_before": "size"})
     total = docs.agg(F.coalesce(F.sum(size), F.lit(1)).alias("total_bytes"))
     sharded = placed.crossJoin(F.broadcast(total)).withColumn(
-        "shard", F.expr(f"int((2 * bytes_before + {size}) * {shards} div (2 * total_bytes))")
+        "shard", F.expr(f"int((2 * bytes_before + size) * {shards} div (2 * total_bytes))")
     )
     starts = sharded.groupBy("shard").agg(F.min("row_index").alias("first_index"))
-    return (
-        sharded.join(F.broadcast(starts), "shard")  # one row per shard
-        .withColumn("slot", F.col("row_index") - F.col("first_index"))
-        .select(*docs.columns, "shard", "slot")
+    return unpacked(
+        sharded.join(F.broadcast(starts), "shard"),  # one row per shard
+        shard=F.col("shard"), slot=F.col("row_index") - F.col("first_index"),
     )
 
 

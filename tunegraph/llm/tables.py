@@ -28,6 +28,23 @@ def numbered(df: DataFrame, **columns: Column) -> DataFrame:
     )
 
 
+def packed(df: DataFrame, order: list[str], **columns: Column) -> tuple[DataFrame, list[str]]:
+    """Each row packed in ``row`` beside ``columns`` and what it is sorted by; the names of the latter."""
+    keys = [f"key_{i}" for i in range(len(order))]
+    return df.select(
+        F.struct("*").alias("row"),
+        *(F.col(c).alias(k) for c, k in zip(order, keys, strict=True)),
+        *(c.alias(name) for name, c in columns.items()),
+    ), keys
+
+
+def unpacked(rows: DataFrame, **columns: Column) -> DataFrame:
+    """The columns packed in ``row`` and the new ``columns``, which replace those of the same name."""
+    replaced = {name.lower() for name in columns}
+    own = [c for c in rows.schema["row"].dataType.names if c.lower() not in replaced]
+    return rows.select(*(F.col("row").getField(c).alias(c) for c in own), *(c.alias(name) for name, c in columns.items()))
+
+
 def with_running_totals(df: DataFrame, order: list[str], totals: dict[str, str]) -> DataFrame:
     """Add, for every row, its index and running totals in the order of ``order``.
 
