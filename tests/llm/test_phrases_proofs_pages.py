@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 from hashlib import sha256
 
+import numpy as np
 import pytest
 
 from tunegraph.llm import collocations, main_text, merkle
@@ -48,6 +49,31 @@ def test_phrases_equal_a_full_count(spark, monkeypatch, shards):
     assert found == all_phrases(rows, 20, 25) and len(found) > 40
 
 
+def places(text, marks):
+    """Where the phrases of each length in a text have their marks."""
+    found = collocations._grow("en", *collocations.words_of(text.encode()), marks)
+    return {length: set(collocations._places(keys, marks).tolist()) for length, keys, _ in found}
+
+
+def test_a_late_phrase_can_share_the_marks_of_longer_ones(spark, monkeypatch):
+    monkeypatch.setattr(collocations, "MARK_BITS", 14)
+    marks = np.zeros(1 << 14, np.uint8)
+    often = " ".join(f"a{i}" for i in range(600))
+    of = places(often, marks)
+    growing = of[1] | of[2] | of[3] | of[4]
+    for i in range(100_000):  # words whose phrases of three share their marks with phrases of five; all others share none
+        late = f"w{i} x{i} y{i} z{i}"
+        own = places(late, marks)
+        if own[3] <= of[5] - growing and not (own[1] | own[2] | own[4]) & (growing | of[5]):
+            break
+    else:
+        pytest.fail("no such words")
+    rows = [("en", f"{often}. {late}" if i < 20 else often) for i in range(40)]
+    docs = spark.createDataFrame(rows, "lang string, text string").coalesce(1)
+    found = {(r.phrase, r.n) for r in collocations.count_phrases(docs, 20)[0].where("words = 4").collect()}
+    assert (late, 20) in found and len(found) == 598
+
+
 def test_no_texts_have_no_phrases(spark):
     assert collocations.mine_phrases(spark.createDataFrame([], "lang string, text string")).count() == 0
 
