@@ -100,3 +100,10 @@ def test_csv_line_quotes_where_needed(spark):
 
     df = spark.createDataFrame([("a", 'b,"c"', None, 1.5)], "x string, y string, z string, w double")
     assert df.select(csv_line("x", "y", "z", "w").alias("l")).first().l == 'a,"b,""c""",,1.5'
+
+
+def test_only_files_read_again_are_sorted(spark):
+    rows = [("a", 1, "old"), ("a", 2, "new"), ("b", 1, "b"), ("c", 3, "c"), ("c", 3, "c"), (None, 1, "old"), (None, 2, "new")]
+    found = cleaning.latest_versions(spark.createDataFrame(rows, "path string, file_mtime int, content string"))
+    assert {(r.path, r.content) for r in found.collect()} == {("a", "new"), ("b", "b"), ("c", "c"), (None, "new")} and found.count() == 4
+    assert "LeftAnti" in found._jdf.queryExecution().optimizedPlan().toString()
