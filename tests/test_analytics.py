@@ -137,3 +137,12 @@ def test_sketches_within_bounds(spark):
     q = spark.createDataFrame([("a", float(x)) for x in range(1, 11)] + [("b", None)], "k string, w double")
     got = {r.k: (r.p50, r.p90, r.edges) for r in an.weight_quantiles(q, "k", "w").collect()}
     assert got == {"a": (5.0, 9.0, 10)}
+
+
+def test_similar_sets_are_compared_where_they_meet(spark):
+    rows = [(f"i{i}", f"t{i // 4 * 10 + j}") for i in range(12) for j in range(8 - i % 2)]
+    found = an.similar_sets(spark.createDataFrame(rows, "item string, tag string"), "item", "tag")
+    pairs = [(r.item_a, r.item_b) for r in found.collect()]
+    assert len(pairs) == len(set(pairs)) == 18
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert any("Join" in line and "array_intersect" in line for line in plan.splitlines())
