@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tunegraph.operators import analytics as an
+from tunegraph.session import cut_lineage
 
 
 def _graph(spark, n=40, m=90, seed=7):
@@ -146,3 +147,11 @@ def test_similar_sets_are_compared_where_they_meet(spark):
     assert len(pairs) == len(set(pairs)) == 18
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert any("Join" in line and "array_intersect" in line for line in plan.splitlines())
+
+
+def test_ranks_do_not_pass_through_the_driver(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(an, "cut_lineage", lambda df: (plans.append(df._jdf.queryExecution().executedPlan().toString()), cut_lineage(df))[1])
+    links = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "a"), ("a", "c")], "src string, dst string")
+    an.pagerank(links.select(F.col("src").alias("id")), links, tol=1e-2)
+    assert "ShuffledHashJoin" in plans[-1] and "Broadcast" not in plans[-1]
