@@ -85,6 +85,8 @@ def test_near_duplicates_in_crowds_form_the_classes_of_all_pairs(spark):
     rows = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
     found = near_duplicates.match_near_duplicates(rows).collect()
     assert {r.row_id: r.class_id for r in found} == dict(enumerate(classes.tolist()))
+    links, expected = np.array([r.links for r in sorted(found)]), alike.sum(axis=1) - 1
+    assert (links <= expected).all() and links.sum() >= near_duplicates.TARGET_RECALL * expected.sum()
 
 
 def test_near_duplicates_accept_odd_rows(docs):

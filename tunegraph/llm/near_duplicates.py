@@ -2,13 +2,10 @@
 
 Each tree of the forest orders the texts by a string of MinHash values.  Texts
 that share a long prefix in some tree are alike (LSH forest, Bawa et al., 2005).
-The search starts with the longest prefixes and shortens them until a pair at
-the threshold shares one with the target probability.  Under every prefix each
-text is first compared with the most central one, which joins a group of copies at a cost
-that grows with its members.  Under the shortest prefixes, every text outside
-the group's largest class is then compared with all texts of other classes, so
-that no two texts under a prefix stay apart unseen.  Candidates are verified on
-their full sets of word shingles.
+Prefixes are as long as they can be while a pair at the threshold shares one with
+the target probability.  All texts under a prefix are compared with each other on
+their full sets of word shingles: pair by pair in small groups, and block by
+block in crowds, so that rows don't multiply there.
 """
 
 from __future__ import annotations
@@ -31,6 +28,10 @@ SIMILARITY = 0.8
 #: Share of the pairs just at the threshold that meet in some tree; of closer pairs, more do.
 TARGET_RECALL = 0.995
 TREES, DEPTH = 32, 16
+#: Texts under one prefix that are compared pair by pair; where there are more, they form a crowd.
+SMALL_GROUP = 8
+#: Texts of a crowd, about, that are compared with as many others at a time.
+BLOCK = 500
 #: MinHash values of a text; each tree starts at its own and runs on into those of the next trees.
 VALUES = 256
 #: Candidates whose sketches agree in this much less than the threshold aren't verified: four standard deviations.
@@ -85,7 +86,7 @@ def _lists(values: np.ndarray) -> pa.ListArray:
 
 
 def _sketch(rows: DataFrame, length: int) -> DataFrame:
-    """``set_key`` (equal for equal shingle sets), ``keys`` of short and long prefixes, and a bit of each MinHash value."""
+    """``set_key`` (equal for equal shingle sets), ``keys`` of prefixes, and a bit of each MinHash value."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -97,28 +98,29 @@ def _sketch(rows: DataFrame, length: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [b["row_id"].take(pa.array(full, pa.int64())),
                      pa.array([xxhash.xxh3_128_digest(sets[i].tobytes()) for i in full], pa.binary()),
-                     _lists(prefix_keys(found, length)), _lists(prefix_keys(found, DEPTH)),
+                     _lists(prefix_keys(found, length)),
                      *(pa.array(bits[:, i]) for i in range(len(SKETCH)))],
-                    ["row_id", "set_key", "keys", "long_keys", *SKETCH],
+                    ["row_id", "set_key", "keys", *SKETCH],
                 )
 
     return rows.select("row_id", F.col("row.text").alias("text")).mapInArrow(
-        sketch, "row_id long, set_key binary, keys array<long>, long_keys array<long>, " + ", ".join(f"{b} long" for b in SKETCH)
+        sketch, "row_id long, set_key binary, keys array<long>, " + ", ".join(f"{b} long" for b in SKETCH)
     )
 
 
 def _groups(texts: DataFrame) -> DataFrame:
-    """Each text under each short prefix (``key``) that it shares, with its longer one in that tree.
+    """Each text under each prefix (``key``) that it shares, with the ``size`` of the group."""
+    under = texts.select("row_id", F.explode("keys").alias("key"), *SKETCH)
+    sizes = under.groupBy("key").agg(F.count("*").alias("size"), F.min("row_id").alias("first")).where("size > 1")
+    return cut_lineage(under.join(sizes, "key"))
 
-    ``weight`` sums the sizes of a text's groups: the original of a crowd meets more of its copies than they do.
-    """
-    under = texts.select("row_id", F.posexplode("keys").alias("tree", "key"))
-    sizes = under.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    shared = cut_lineage(under.join(sizes, "key"))
-    weighted = texts.join(shared.groupBy("row_id").agg(F.sum("size").alias("weight")), "row_id")
-    return cut_lineage(
-        shared.join(weighted, "row_id").select("key", F.get("long_keys", "tree").alias("long_key"), "row_id", "weight", *SKETCH)
-    )
+
+def _crowds(groups: DataFrame) -> DataFrame:
+    """``crowd_id`` of every text in a large group; groups with a text in common form one crowd."""
+    large = groups.where(F.col("size") > SMALL_GROUP)
+    return cut_lineage(connected_components(
+        large.select(F.col("row_id").alias("id")), large.select(F.col("row_id").alias("src"), F.col("first").alias("dst"))
+    ).select(F.col("id").alias("row_id"), F.col("component_id").alias("crowd_id")))
 
 
 def _may_link(similarity: float) -> Column:
@@ -127,31 +129,16 @@ def _may_link(similarity: float) -> Column:
     return differing <= VALUES * (1 - similarity + SLACK) / 2
 
 
-def _pairs(met: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (``a`` < ``b``) of texts of different classes that met as ``one`` and ``other``."""
-    return met.where(F.col("one.class_id") != F.col("other.class_id")).where(_may_link(similarity)).select(
-        F.least("one.row_id", "other.row_id").alias("a"), F.greatest("one.row_id", "other.row_id").alias("b")
-    ).distinct()
-
-
-def _with_pivots(groups: DataFrame, key: str, similarity: float) -> DataFrame:
-    """Pairs of each text with the most central one under the same prefix."""
-    texts = groups.select(key, F.struct("weight", "row_id", "class_id", *SKETCH).alias("one"))
-    pivots = texts.groupBy(key).agg(F.max("one").alias("other"))
-    return _pairs(texts.join(pivots, key), similarity)
-
-
-def _still_apart(groups: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of each text outside the largest class under a prefix with all texts of other classes there."""
-    classes = groups.groupBy("key", "class_id").agg(F.count("*").alias("size"))
-    several = classes.groupBy("key").agg(
-        F.max(F.struct("size", "class_id")).alias("top"), F.count("*").alias("classes")
-    ).where("classes > 1").select("key", F.col("top.class_id").alias("largest"))
-    held = cut_lineage(groups.join(several, "key"))
-    text = F.struct("row_id", "class_id", *SKETCH)
-    few = held.where("class_id != largest").select("key", text.alias("one"))
-    met = few.join(held.select("key", "largest", text.alias("other")), "key")
-    return _pairs(met.where("other.class_id = largest OR one.row_id < other.row_id"), similarity)
+def _pairs(groups: DataFrame, crowds: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (``a`` < ``b``) of texts that share a small group and aren't in one crowd, where all are compared anyway."""
+    small = groups.where(F.col("size") <= SMALL_GROUP).join(crowds, "row_id", "left")
+    text = F.struct("row_id", "crowd_id", *SKETCH)
+    met = small.select("key", text.alias("one")).join(
+        small.select(F.col("key").alias("same_key"), text.alias("other")),
+        (F.col("key") == F.col("same_key")) & (F.col("one.row_id") < F.col("other.row_id"))
+        & ~F.coalesce(F.col("one.crowd_id") == F.col("other.crowd_id"), F.lit(False)) & _may_link(similarity),
+    )
+    return met.select(F.col("one.row_id").alias("a"), F.col("other.row_id").alias("b")).distinct()
 
 
 def _shingle_sets(texts: DataFrame) -> DataFrame:
@@ -183,25 +170,66 @@ def _verified(candidates: DataFrame, rows: DataFrame, similarity: float) -> Data
     return cut_lineage(pairs.where(alike).select("a", "b"))
 
 
+def _alike(sets: pa.ListArray, first: int, start: int, similarity: float) -> np.ndarray:
+    """Which of the ``first`` texts are alike to those from ``start`` on."""
+    values, places = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+    sizes = sets.value_lengths().to_numpy()
+    ends = np.cumsum(sizes)
+    found = np.zeros((len(sizes), len(sizes)), bool)
+    held = np.zeros(len(values), bool)
+    if start == len(sizes):
+        return found
+    others = places[ends[start] - sizes[start] :]
+    starts = ends[start:] - sizes[start:] - (ends[start] - sizes[start])
+    for i in range(first):
+        own = places[ends[i] - sizes[i] : ends[i]]
+        held[own] = True
+        both = np.add.reduceat(held[others], starts, dtype=np.int64)
+        held[own] = False
+        found[i, start:] = both >= similarity * (sizes[i] + sizes[start:] - both)
+    np.fill_diagonal(found, False)
+    return found | found.T
+
+
+def _linked_in_crowds(crowds: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
+    """For every text of a crowd, its number of ``links`` and a text (``peer``) that they connect it to.
+
+    Crowds are cut into blocks, and every two blocks are compared in a group of
+    their own.  A text is thus copied once per block of its crowd, not per pair.
+    """
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("block").combine_chunks()
+        ids, low, high = table["row_id"].to_numpy(), table["low"][0].as_py(), table["high"][0].as_py()
+        of_low = int((table["block"].to_numpy() == low).sum())
+        alike = _alike(table["shingles"].combine_chunks(), of_low, 0 if low == high else of_low, similarity)
+        np.fill_diagonal(alike, True)
+        labels = np.arange(len(ids))
+        while ((lower := np.where(alike, labels, len(ids)).min(axis=1)) != labels).any():
+            labels = lower
+        return pa.table({"row_id": ids, "links": alike.sum(axis=1) - 1, "peer": ids[labels]})
+
+    blocks = crowds.groupBy("crowd_id").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    placed = crowds.join(blocks, "crowd_id").withColumn("block", F.pmod(F.xxhash64("row_id"), "blocks").cast("int"))
+    sets = _shingle_sets(rows.select("row_id", F.col("row.text").alias("text")).join(crowds, "row_id", "left_semi"))
+    met = placed.join(sets, "row_id").withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return met.select(
+        "crowd_id", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"), "row_id", "block", "shingles"
+    ).groupBy("crowd_id", "low", "high").applyInArrow(compare, "row_id long, links long, peer long")
+
+
 def _linked(rows: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """``component_id`` and number of ``links`` of every text that is linked to another."""
     groups = _groups(texts)
-    classed, links = groups.withColumn("class_id", F.col("row_id")), None
-    for search in (
-        lambda g: _with_pivots(g, "long_key", similarity),
-        lambda g: _with_pivots(g, "key", similarity),
-        lambda g: _still_apart(g, similarity),
-    ):
-        found = _verified(search(classed), rows, similarity)
-        if links is None or not found.isEmpty():
-            links = found if links is None else links.unionByName(found)
-            ends = links.select(F.explode(F.array("a", "b")).alias("row_id"))
-            classes = cut_lineage(connected_components(
-                ends.select(F.col("row_id").alias("id")), links.select(F.col("a").alias("src"), F.col("b").alias("dst"))
-            ).select(F.col("id").alias("row_id"), "component_id"))
-            classed = groups.join(classes, "row_id", "left").select(
-                *groups.columns, F.coalesce("component_id", "row_id").alias("class_id"))
-    return classes.join(ends.groupBy("row_id").agg(F.count("*").alias("links")), "row_id")
+    crowds = _crowds(groups)
+    pairs = _verified(_pairs(groups, crowds, similarity), rows, similarity)
+    one_each = pairs.select(F.col("a").alias("row_id"), F.lit(1).cast("long").alias("links"), F.col("b").alias("peer"))
+    links = cut_lineage(_linked_in_crowds(crowds, rows, similarity).where("links > 0").unionByName(one_each).unionByName(
+        one_each.select(F.col("peer").alias("row_id"), "links", F.col("row_id").alias("peer"))))
+    classes = connected_components(
+        links.select(F.col("row_id").alias("id")), links.select(F.col("row_id").alias("src"), F.col("peer").alias("dst"))
+    ).select(F.col("id").alias("row_id"), "component_id")
+    return classes.join(links.groupBy("row_id").agg(F.sum("links").alias("links")), "row_id")
 
 
 def match_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -210,10 +238,8 @@ def match_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     Texts are linked when their sets of five-word shingles have at least this
     Jaccard similarity, and a class is what links connect.  ``class_id`` is the
     smallest ``row_id`` in the class (the ``doc_id``, where that is unique),
-    and ``links`` counts the different texts to which the row's text was
-    verified to be linked directly.  Texts that others already connect aren't
-    compared, so a crowd has fewer links than alike pairs.  Rows with the same
-    shingles share a class without a link.  Null texts and texts without words are alone in theirs.
+    and ``links`` counts the different texts to which the row's text is linked
+    directly.  Rows with the same shingles share a class without a link.  Null texts and texts without words are alone in theirs.
     An empty table gives no rows.
     """
     rows = with_unique_ids(docs)
