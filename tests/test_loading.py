@@ -1,10 +1,14 @@
 """Bulk and merge loading rules, and their laws, on hand-built staging tables."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from tunegraph.operators import loading, merging
 from tunegraph.operators.staging import staging_tables
-from tunegraph.schema import TRACK_RECORDS_SCHEMA
+from tunegraph.plans import common
+from tunegraph.plans.merging import merge_graph
+from tunegraph.schema import EDGES_BY_NAME, TRACK_RECORDS_SCHEMA
 from datetime import datetime, timezone
 
 T0 = datetime(2011, 3, 1, tzinfo=timezone.utc)
@@ -126,3 +130,38 @@ def test_bulk_import_job_writes_graph_and_rejects(spark, scratch):
         run_bulk_import(spark, st, scratch)
     with _pytest.raises(loading.TooManyRejects):
         run_bulk_import(spark, st, f"{scratch}-strict", tolerance=0)
+
+
+def _plan_without_broadcasts(spark, build) -> str:
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        return build()._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_attached_edges_collapse_without_another_shuffle(spark):
+    st = staging_tables(_tracks(spark), _docs(spark), song_key="song_id")
+    for name in ("rel_similar_songs", "rel_song_has_tag"):
+        plan = _plan_without_broadcasts(spark, lambda name=name: merging.merge_batch(st).edge(name))
+        assert "hashpartitioning(src_track" in plan and not re.search(r"hashpartitioning\(\w+#\d+, dst#", plan)
+
+
+def test_sources_of_document_edges_are_looked_up_once_each(spark):
+    edges = spark.createDataFrame(
+        [("TR1", "TR2", 0.5), ("TR1", "TRX", 0.5), ("TR9", "TR1", 0.5), (None, "TR1", 0.5), ("", None, 0.5)],
+        "src string, dst string, weight double")
+    songs = spark.createDataFrame([("TR1",), ("TR2",)], "trackid string")
+    table = EDGES_BY_NAME["rel_similar_songs"]
+    marked = loading.mark_edges(edges, table, songs, songs)
+    assert [r.status for r in marked.orderBy(F.desc("src"), "dst").collect()] == [
+        "missing_source", None, "missing_target", "missing_both", "missing_source"]
+    assert "hashpartitioning(src" not in _plan_without_broadcasts(spark, lambda: loading.mark_edges(edges, table, songs, songs))
+
+
+def test_edges_that_are_read_once_are_not_written(spark, small_dir):
+    raw = common.inputs(spark, small_dir)
+    common.bulk(raw, edges_once=True).counts()
+    merge_graph(raw).edge("rel_similar_songs")
+    assert "bulk:nodes_songs" in raw.written and not [name for name in raw.written if ":rel_" in name]

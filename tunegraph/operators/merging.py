@@ -9,8 +9,7 @@ without both ends vanish silently.  Merging never updates what exists, so
 merging the same batch twice changes nothing.
 
 All steps are set operations: winners by window rank, attachment by equi-
-join, collapsing by ``min(struct(...))`` (a partial aggregate, so a hot
-(src, dst) pair is reduced map-side), insertion by ``left_anti`` joins.
+join, collapsing by ``min(struct(...))``, insertion by ``left_anti`` joins.
 """
 
 from __future__ import annotations
@@ -71,36 +70,43 @@ def merge_nodes_of(staging, keep=None) -> LazyTables:
     })
 
 
-def collapse_edges(edges: DataFrame, properties: list[str]) -> DataFrame:
-    """At most one edge per (src, dst): the smallest property tuple, NULL lowest."""
+def collapse_edges(edges: DataFrame, properties: list[str], *along: str) -> DataFrame:
+    """At most one edge per (src, dst): the smallest property tuple, NULL lowest.
+
+    ``along`` names columns that every (src, dst) settles and by which the edges
+    were joined last; they are then collapsed where they are, without a shuffle.
+    """
     if not properties:
         return edges.select("src", "dst").distinct()
     return (
-        edges.groupBy("src", "dst")
+        edges.groupBy("src", "dst", *along)
         .agg(F.min(F.struct(*properties)).alias("_p"))
         .select("src", "dst", *[F.col(f"_p.{p}").alias(p) for p in properties])
     )
 
 
 def attach_by_track(edges: DataFrame, songs: DataFrame, end: str) -> DataFrame:
-    """Replace a track-id end by the song id of the song whose ``trackid`` equals it."""
-    lookup = songs.select(F.col("trackid").alias("_t"), F.col("songid").alias("_s"))
-    return edges.join(lookup, F.col(end) == F.col("_t")).withColumn(end, F.col("_s")).drop("_t", "_s")
+    """Replace a track-id end by the song id of the song whose ``trackid`` equals it; ``<end>_track`` keeps the track."""
+    track = f"{end}_track"
+    lookup = songs.select(F.col("trackid").alias(track), F.col("songid").alias("_s"))
+    return edges.join(lookup, F.col(end) == F.col(track)).withColumn(end, F.col("_s")).drop("_s")
 
 
 def merge_edge_table(staging, nodes, t) -> DataFrame:
     """One edge table of a batch: attached, lower-cased, with both ends, collapsed."""
     e = nulls_for_empty_strings(staging[t.name].select(*t.columns))
-    if t.name in ("rel_similar_songs", "rel_song_has_tag"):
-        e = attach_by_track(e, nodes["SONG"], "src")
-    if t.name == "rel_similar_songs":
-        e = attach_by_track(e, nodes["SONG"], "dst")
+    properties = [c for c, _ in t.properties]
     if t.dst_label in ("ALBUM", "TAG"):
         e = e.withColumn("dst", fold_case("dst"))
+    attached = {"rel_similar_songs": ["src", "dst"], "rel_song_has_tag": ["src"]}.get(t.name, [])
+    for end in attached:
+        e = attach_by_track(e, nodes["SONG"], end)
+    if attached:
+        e = collapse_edges(e, properties, f"{attached[-1]}_track")
     for end, label in (("src", t.src_label), ("dst", t.dst_label)):
-        key = MERGE_KEYS[label]
-        e = e.join(nodes[label].select(F.col(key).alias(end)), end, "left_semi")
-    return collapse_edges(e, [c for c, _ in t.properties])
+        if end not in attached:
+            e = e.join(nodes[label].select(F.col(MERGE_KEYS[label]).alias(end)), end, "left_semi")
+    return e if attached else collapse_edges(e, properties)
 
 
 def merge_edges_of(staging, nodes, keep=None) -> LazyTables:

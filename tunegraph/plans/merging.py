@@ -17,11 +17,12 @@ from tunegraph.sources.graph import load_graph
 def merge_graph(raw: RawInputs) -> PropertyGraph:
     """One delivery loaded into an empty graph under the merge profile.
 
-    Each table is written once to the shared folder when first needed.
+    Node tables are written once to the shared folder when first needed, as
+    several edge tables look up their ends there.
     """
     return mg.merge_batch(
         staging(raw, song_key="song_id", materialize=True),
-        keep=lambda name, df: materialized(raw, f"merge:{name}", lambda: df),
+        keep=lambda name, df: materialized(raw, f"merge:{name}", lambda: df) if name.startswith("nodes_") else df,
     )
 
 
@@ -106,7 +107,7 @@ def merge_profile_similar_song_edges(spark: SparkSession, data_dir: str) -> Data
 def profile_count_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table: bulk loaded count, merge count and their difference."""
     raw = inputs(spark, data_dir)
-    b = bulk(raw).counts().select("table_name", F.col("loaded").alias("bulk_count"))
+    b = bulk(raw, edges_once=True).counts().select("table_name", F.col("loaded").alias("bulk_count"))
     m = mg.table_counts(merge_graph(raw)).select("table_name", F.col("row_count").alias("merge_count"))
     return b.join(m, "table_name").select(
         "table_name", "bulk_count", "merge_count",
