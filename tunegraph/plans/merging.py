@@ -118,4 +118,4 @@ def profile_count_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def graph_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items added and removed per table between the early and the full bulk graph."""
     raw = inputs(spark, data_dir)
-    return mg.snapshot_diff(bulk(early_delivery(raw)).graph, bulk(raw).graph)
+    return mg.snapshot_diff(bulk(early_delivery(raw), edges_once=True).graph, bulk(raw, edges_once=True).graph)
