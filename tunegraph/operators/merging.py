@@ -106,7 +106,7 @@ def merge_edge_table(staging, nodes, t) -> DataFrame:
     for end, label in (("src", t.src_label), ("dst", t.dst_label)):
         if end not in attached:
             e = e.join(nodes[label].select(F.col(MERGE_KEYS[label]).alias(end)), end, "left_semi")
-    return e if attached else collapse_edges(e, properties)
+    return e.select(*t.columns) if attached else collapse_edges(e, properties)
 
 
 def merge_edges_of(staging, nodes, keep=None) -> LazyTables:
