@@ -165,3 +165,25 @@ def test_edges_that_are_read_once_are_not_written(spark, small_dir):
     common.bulk(raw, edges_once=True).counts()
     merge_graph(raw).edge("rel_similar_songs")
     assert "bulk:nodes_songs" in raw.written and not [name for name in raw.written if ":rel_" in name]
+
+
+def test_loaded_rows_are_written_once(spark, scratch):
+    from tunegraph.plans.loading import run_bulk_import
+    from tunegraph.session import shared_dir
+    from tunegraph.sinks.fs import list_names
+    from tunegraph.sources.graph import load_graph, load_rejects
+
+    shared = shared_dir(spark)
+    before = set(list_names(spark, shared))
+    counts = run_bulk_import(spark, staging_tables(_tracks(spark), _docs(spark)), scratch)
+    new = [name for name in list_names(spark, shared) if name not in before and name.startswith("stage-")]
+    assert new and not [name for name in new if "status" in spark.read.parquet(f"{shared}/{name}").columns]
+    rejected = {r.table_name: r["count"] for r in load_rejects(spark, scratch).groupBy("table_name").count().collect()}
+    assert rejected == {r.table_name: r.rejected for r in counts.collect() if r.rejected}
+    assert load_graph(spark, scratch).edge("rel_similar_songs").columns == ["src", "dst", "weight"]
+
+
+def test_tables_for_several_readers_are_shuffled_once(spark, small_dir):
+    staged = common.written_once(common.staging(common.inputs(spark, small_dir), materialize=True))
+    for name in ("rel_artist_has_tag", "rel_similar_songs"):
+        assert "Exchange" not in staged[name]._jdf.queryExecution().executedPlan().toString()

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tunegraph.frames import union_all
 from tunegraph.operators.merging import table_counts
-from tunegraph.plans.common import bulk, inputs, staging
+from tunegraph.plans.common import inputs, staging
+from tunegraph.plans.loading import run_bulk_import
 from tunegraph.schema import STAGING_ORDER
 from tunegraph.session import new_work_path
 from tunegraph.sinks import csv as csv_sink
-from tunegraph.sinks.graph import save_graph
 from tunegraph.sinks.manifest import corpus_files, read_manifest, write_manifest
 from tunegraph.sinks.batches import content_id, upsert_batches
 from tunegraph.sources.csv import read_import_bundle, read_staging_csv
@@ -24,7 +24,7 @@ CORPORA = (("tracks", "data", ".h5"), ("annotations", "tags", ".json"))
 def save_and_reload_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the bulk graph to a new folder, read it back, count each table."""
     target = new_work_path(spark, "graph")
-    save_graph(bulk(inputs(spark, data_dir)).graph, target)
+    run_bulk_import(spark, staging(inputs(spark, data_dir), materialize=True), target, tolerance=None)
     return table_counts(load_graph(spark, target))
 
 

@@ -9,25 +9,28 @@ from pyspark.sql import functions as F
 
 from tunegraph.operators import loading
 from tunegraph.operators.queries import graph_summary
-from tunegraph.plans.common import bulk, inputs, staging
+from tunegraph.plans.common import bulk, inputs, staging, written_once
 from tunegraph.session import cut_lineage, new_work_path
-from tunegraph.sinks.graph import refuse_existing, save_graph
+from tunegraph.sinks.graph import complete_graph, new_tables, place_marked, write_marked
 from tunegraph.sinks.staging import write_staging
 from tunegraph.sources.graph import load_graph
 
 
-def store_bulk_load(
-    spark: SparkSession, load: loading.BulkLoad, graph_dir: str, tolerance: int = loading.DEFAULT_TOLERANCE
+def run_bulk_import(
+    spark: SparkSession, staged: Mapping[str, DataFrame], graph_dir: str, tolerance: int | None = loading.DEFAULT_TOLERANCE
 ) -> DataFrame:
-    """Write a bulk load to a new graph folder, its rejects with it; returns the counts per table.
+    """Load staging tables into a new graph folder, their rejects with it; returns the counts per table.
 
-    Refuses a folder that holds a graph; fails before writing when the
-    rejects exceed ``tolerance``.
+    Refuses a folder that holds a graph; leaves none when the rejects exceed
+    ``tolerance``, if there is one.
     """
-    refuse_existing(spark, graph_dir)
+    tables = new_tables(spark, graph_dir)
+    load = loading.bulk_load(staged, keep=lambda name, df: write_marked(df, name, tables))
     counts = cut_lineage(load.counts())
-    loading.check_tolerance(counts.agg(F.sum("rejected")).first()[0] or 0, tolerance)
-    save_graph(load.graph, graph_dir, load.rejects())
+    if tolerance is not None:
+        loading.check_tolerance(counts.agg(F.sum("rejected")).first()[0] or 0, tolerance)
+    place_marked(spark, tables)
+    complete_graph(spark, tables, load.graph.keys, load.graph.lower_case)
     return counts
 
 
@@ -39,15 +42,7 @@ def bulk_graph_import(
     Without ``graph_dir`` it goes to a new folder under the shared one.
     """
     target = graph_dir or new_work_path(spark, "graph")
-    return store_bulk_load(spark, bulk(inputs(spark, data_dir)), target, tolerance)
-
-
-def run_bulk_import(
-    spark: SparkSession, staged: Mapping[str, DataFrame], graph_dir: str, tolerance: int = loading.DEFAULT_TOLERANCE
-) -> DataFrame:
-    """Load staging tables into a new graph folder; see ``store_bulk_load``."""
-    load = loading.bulk_load(staged, keep=lambda name, df: cut_lineage(df))
-    return store_bulk_load(spark, load, graph_dir, tolerance)
+    return run_bulk_import(spark, staging(inputs(spark, data_dir), materialize=True), target, tolerance)
 
 
 def dedupe_artist_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +92,7 @@ def build_graph_and_summarize(
     folder under the shared one.
     """
     out_dir = out_dir or new_work_path(spark, "build")
-    raw = inputs(spark, data_dir)
-    write_staging(staging(raw, materialize=True), f"{out_dir}/staging")
-    store_bulk_load(spark, bulk(raw), f"{out_dir}/graph", tolerance)
+    staged = written_once(staging(inputs(spark, data_dir), materialize=True))
+    write_staging(staged, f"{out_dir}/staging")
+    run_bulk_import(spark, staged, f"{out_dir}/graph", tolerance)
     return graph_summary(load_graph(spark, f"{out_dir}/graph"))

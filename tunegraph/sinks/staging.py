@@ -14,12 +14,12 @@ from tunegraph.sinks.csv import write_options
 def write_staging(tables, out_dir: str) -> None:
     """One folder per staging table under ``out_dir``; an existing folder is refused.
 
-    Parts are written in parallel, quoted where needed, so commas, quotes and
-    newlines in titles survive.  ``replace_staging`` takes the place of earlier output.
+    Parts are written in parallel, compressed by gzip and quoted where needed, so
+    commas, quotes and newlines in titles survive.  ``replace_staging`` takes the place of earlier output.
     """
     for name in STAGING_ORDER:
         df: DataFrame = tables[name]
-        df.write.mode("errorifexists").options(**write_options(df)).option("header", "false").csv(
+        df.write.mode("errorifexists").options(**write_options(df)).option("header", "false").option("compression", "gzip").csv(
             f"{out_dir}/{name}")
 
 
