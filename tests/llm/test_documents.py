@@ -265,3 +265,14 @@ def test_classifier_learns_insults_but_not_group_names(spark):
     scores = [r[0] for r in frame.orderBy("doc_id").select(toxicity.toxicity(frame.text, model, spark)).collect()]
     assert scores[0] > scores[1] and abs(scores[2] - scores[3]) < 0.1 and 0 <= scores[4] <= 1
     assert toxicity.drop_toxic(frame, toxicity.fit_on(labelled.limit(0))).count() == len(texts)
+
+
+def test_workers_prepare_a_few_texts_at_a_time():
+    import pyarrow as pa
+
+    from tunegraph.llm.tables import in_slices
+
+    batches = [pa.record_batch({"text": [str(i) for i in range(n)]}) for n in (7, 0, 3)]
+    slices = list(in_slices(iter(batches), 3))
+    assert [b.num_rows for b in slices] == [3, 3, 1, 3]
+    assert [t for b in slices for t in b["text"].to_pylist()] == [str(i) for i in range(7)] + ["0", "1", "2"]

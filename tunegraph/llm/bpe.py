@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from tunegraph.llm.tables import numbered, read_table
+from tunegraph.llm.tables import in_slices, numbered, read_table
 from tunegraph.session import cut_lineage
 
 #: Splits a text into pre-tokens; belongs to the 50k rank files.
@@ -81,7 +81,7 @@ def encode_chunk(
 def _encode_whole(texts: DataFrame, ranks: Broadcast, pattern: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = _encoding(ranks.value, pattern)
-        for b in batches:
+        for b in in_slices(batches):
             ids = [_packed(encoding.encode_ordinary(t.as_py() or "")) for t in b["text"]]
             yield pa.RecordBatch.from_arrays([b["row"], pa.array(ids, pa.binary())], ["row", "ids"])
 
@@ -162,7 +162,7 @@ def decode_ids(encoded: DataFrame, rank_file: bytes, pattern: str = SPLIT_PATTER
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = _encoding(ranks.value, pattern)
-        for b in batches:
+        for b in in_slices(batches):
             decoded = [encoding.decode_bytes(np.frombuffer(ids.as_buffer(), "<u4").tolist()) for ids in b["ids"]]
             yield pa.RecordBatch.from_arrays(
                 [b["row"], b["ids"], pa.array(decoded, pa.binary())], ["row", "ids", "decoded"]

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunegraph.llm.tables import read_table, with_unique_ids
+from tunegraph.llm.tables import in_slices, read_table, with_unique_ids
 from tunegraph.operators.analytics import connected_components
 from tunegraph.session import cut_lineage
 
@@ -89,7 +89,7 @@ def _sketch(rows: DataFrame, length: int) -> DataFrame:
     """``set_key`` (equal for equal shingle sets), ``keys`` of prefixes, and a bit of each MinHash value."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in in_slices(batches):
             sets = [shingles(t.as_py()) for t in b["text"]]
             full = [i for i, s in enumerate(sets) if len(s)]
             if full:

@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunegraph.llm.tables import read_table
+from tunegraph.llm.tables import in_slices, read_table
 from tunegraph.session import cut_lineage
 
 #: Terms of one line can stand for each other in a sentence.
@@ -183,7 +183,7 @@ def fit_on(labelled: DataFrame) -> tuple[np.ndarray, float]:
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in in_slices(batches):
             texts = b["text"].to_pylist()
             twins = [swapped(t) for t in texts]
             yield pa.RecordBatch.from_arrays(
