@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from compare import normalized
 from tunegraph.operators.graph import PropertyGraph
 from tunegraph.schema import EDGE_TABLES, NODE_TABLES, STAGING_ORDER, TRACK_RECORDS_SCHEMA
-from tunegraph.sinks import csv as csv_sink
+from tunegraph.sinks import csv as csv_sink, fs
 from tunegraph.sinks.graph import TargetExists, save_graph
 from tunegraph.sinks.manifest import NothingListed, corpus_files, read_manifest, write_manifest
 from tunegraph.sinks.batches import upsert_batches
@@ -45,6 +45,8 @@ def test_headed_csv_round_trip(spark, scratch):
         assert normalized(back[name].collect()) == normalized(tables[name].collect()), name
     with open_header(spark, f"{scratch}/nodes_songs") as header:
         assert header == "song_id,track_id,song_name,danceability,duration,energy,loudness"
+    names = [n for n in fs.list_names(spark, f"{scratch}/nodes_songs") if n.startswith("part-")]
+    assert names and all(n.endswith(".csv.gz") for n in names)
 
 
 class open_header:
@@ -61,8 +63,6 @@ class open_header:
 def test_import_bundle_round_trip(spark, scratch):
     tables = _staging_with_awkward_text(spark)
     csv_sink.write_import_bundle(spark, tables, scratch)
-    from tunegraph.sinks import fs
-
     names = fs.list_names(spark, scratch)
     assert "hdr-song.csv" in names and "song-000" in names
     assert not any(n.startswith("part-") for n in names)

@@ -2,7 +2,7 @@
 
 Two layouts:
 
-* headed CSV: one folder per table, a header line per file, columns named
+* headed CSV: one folder per table of gzip files, a header line per file, columns named
   as a row-by-row loader expects (``single_file`` coalesces to one file per
   table, for loaders that need it; otherwise files are written in parallel);
 * import bundle: headerless parts named ``<short name>-NNN`` in one folder,
@@ -65,7 +65,7 @@ def write_headed_csv(tables: dict[str, DataFrame], out_dir: str, single_file: bo
         df = df.toDF(*plain_header(name).split(","))
         if single_file:
             df = df.coalesce(1)
-        df.write.mode("errorifexists").options(**write_options(df)).option("header", "true").csv(
+        df.write.mode("errorifexists").options(**write_options(df)).option("header", "true").option("compression", "gzip").csv(
             f"{out_dir}/{name}"
         )
 
