@@ -6,6 +6,7 @@ from collections import defaultdict, deque
 
 import numpy as np
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tunegraph.operators import analytics as an
 from tunegraph.session import cut_lineage
@@ -86,6 +87,14 @@ def test_components_match_union_find(spark):
     assert got == want
 
 
+def test_components_of_texts_are_found_by_short_keys(spark):
+    v = spark.createDataFrame([(i,) for i in ("a", "b", "c", "d", None)], "id string")
+    e = spark.createDataFrame([("c", "b"), ("b", "c"), ("d", "d"), (None, "a"), ("d", None)], "src string, dst string")
+    assert isinstance(v.select(an._key_of_ids(v)("id").alias("k")).schema["k"].dataType, T.LongType)
+    got = {r.id: r.component_id for r in an.connected_components(v, e).collect()}
+    assert got == {"a": "a", "b": "b", "c": "b", "d": "d", None: None}
+
+
 def test_hops_match_bfs(spark):
     ids, links, v, e = _graph(spark, n=50, m=80, seed=11)
     out = defaultdict(list)
