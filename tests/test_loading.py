@@ -4,11 +4,12 @@ import re
 
 from pyspark.sql import functions as F
 
-from tunegraph.operators import loading, merging
+from tunegraph.operators import loading, merging, queries
+from tunegraph.operators.graph import PropertyGraph
 from tunegraph.operators.staging import staging_tables
 from tunegraph.plans import common
 from tunegraph.plans.merging import merge_graph
-from tunegraph.schema import EDGES_BY_NAME, TRACK_RECORDS_SCHEMA
+from tunegraph.schema import EDGE_TABLES, EDGES_BY_NAME, NODE_TABLES, TRACK_RECORDS_SCHEMA
 from datetime import datetime, timezone
 
 T0 = datetime(2011, 3, 1, tzinfo=timezone.utc)
@@ -160,6 +161,20 @@ def test_sources_of_document_edges_are_looked_up_once_each(spark):
     assert "hashpartitioning(src" not in _plan_without_broadcasts(spark, lambda: loading.mark_edges(edges, table, songs, songs))
 
 
+def test_degrees_take_one_shuffle_of_edge_ends(spark):
+    rows = {"nodes_artists": [(f"AR{i}", None, None, None) for i in (1, 2, 3)],
+            "nodes_years": [(2001,), (2002,)], "nodes_albums": [("A",), ("B",)],
+            "rel_similar_artists": [("AR1", "AR1"), ("AR1", "AR2"), ("AR1", "AR2")], "rel_song_year": [("TR1", 2001)]}
+    g = PropertyGraph(
+        {t.label: spark.createDataFrame(rows.get(t.name, []), t.graph_schema()) for t in NODE_TABLES},
+        {t.name: spark.createDataFrame(rows.get(t.name, []), t.schema()) for t in EDGE_TABLES})
+    got = {(r.label, r.node_key): (r.out_degree, r.in_degree) for r in queries.node_degrees(g).collect()}
+    assert got == {
+        ("ARTIST", "AR1"): (3, 1), ("ARTIST", "AR2"): (0, 2), ("ARTIST", "AR3"): (0, 0),
+        ("YEAR", "2001"): (0, 1), ("YEAR", "2002"): (0, 0), ("ALBUM", "A"): (0, 0), ("ALBUM", "B"): (0, 0)}
+    assert "hashpartitioning(src" not in _plan_without_broadcasts(spark, lambda: queries.node_degrees(g))
+
+
 def test_edges_that_are_read_once_are_not_written(spark, small_dir):
     raw = common.inputs(spark, small_dir)
     common.bulk(raw, edges_once=True).counts()

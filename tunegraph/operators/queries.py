@@ -190,21 +190,19 @@ def similar_to_edges_all(g: PropertyGraph) -> DataFrame:
 def node_degrees(g: PropertyGraph) -> DataFrame:
     """Out- and in-degree of every loaded node over all edge tables.
 
-    Each edge table is reduced to per-key counts first (partial aggregation
-    absorbs hub nodes), then the small per-key rows are unioned, summed and
-    attached to the node list with a left join.
+    Each edge is read once and gives a row for either end; partial
+    aggregation absorbs hub nodes before the one shuffle of these rows, and
+    the counts are attached to the node list with a left join.
     """
-    degree_rows = []
-    for t in EDGE_TABLES:
-        e = g.edge(t.name)
-        degree_rows.append(e.groupBy("src").agg(F.count("*").alias("o")).select(
-            F.lit(t.src_label).alias("label"), key_as_text(F.col("src")).alias("node_key"),
-            "o", F.lit(0).cast("bigint").alias("i")))
-        degree_rows.append(e.groupBy("dst").agg(F.count("*").alias("i")).select(
-            F.lit(t.dst_label).alias("label"), key_as_text(F.col("dst")).alias("node_key"),
-            F.lit(0).cast("bigint").alias("o"), "i"))
-    degrees = union_all(degree_rows).groupBy("label", "node_key").agg(
-        F.sum("o").alias("out_degree"), F.sum("i").alias("in_degree"))
+    def end(label: str, key: str, out: int) -> Column:
+        return F.struct(
+            F.lit(label).alias("label"), key_as_text(F.col(key)).alias("node_key"),
+            F.lit(out).cast("bigint").alias("o"), F.lit(1 - out).cast("bigint").alias("i"))
+
+    ends = union_all([
+        g.edge(t.name).select(F.inline(F.array(end(t.src_label, "src", 1), end(t.dst_label, "dst", 0)))) for t in EDGE_TABLES
+    ])
+    degrees = ends.groupBy("label", "node_key").agg(F.sum("o").alias("out_degree"), F.sum("i").alias("in_degree"))
     nodes = union_all([
         g.node(t.label).select(F.lit(t.label).alias("label"), key_as_text(F.col(g.keys[t.label])).alias("node_key"))
         for t in NODE_TABLES
